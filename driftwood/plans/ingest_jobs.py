@@ -147,6 +147,7 @@ class IngestJob:
 
         table = self.employees()
         if has_good:
+            table = self.without_own_rows(table, good)
             batch = batch_of(good, table, self.load_ts)
             staged = self.store.stage("employees", merged_table(table, batch), self.run_id)
             if stop_after == STOP_AFTER_STAGING:
@@ -164,6 +165,17 @@ class IngestJob:
             return employee_view(self.spark.createDataFrame([], "id string"))
         return employee_view(table)
 
+    def without_own_rows(self, table: DataFrame | None, good: DataFrame) -> DataFrame | None:
+        """Drop rows an earlier attempt of this run already published.
+
+        Rows of keys in the batch are replaced anyway; this also removes the
+        batch's null-key rows, which a replay would otherwise add twice.
+        """
+        if table is None:
+            return None
+        mine = good.select("file_name").distinct().withColumn("load_timestamp", ts_literal(self.load_ts))
+        return table.join(mine, ["file_name", "load_timestamp"], "left_anti")
+
     def archive(self, good: DataFrame) -> DataFrame:
         """Append loaded files to the ledger and copy their content to the archive path."""
         rows = archive_rows(good, self.load_ts)
