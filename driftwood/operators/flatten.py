@@ -74,6 +74,16 @@ class Layout:
         leaves = [Leaf(p, e["name"], e["keys"], frozenset(e["types"])) for p, e in sorted(by_path.items())]
         return Layout(leaves)
 
+    @staticmethod
+    def from_leaves(leaf_lists) -> "Layout":
+        """Layout of leaves already collected (a few files' worth)."""
+        by_path: dict[str, dict] = {}
+        for leaves in leaf_lists:
+            for r in leaves or []:
+                e = by_path.setdefault(r["path"], {"name": r["name"], "keys": tuple(r["keys"]), "types": set()})
+                e["types"].add(r["type"])
+        return Layout([Leaf(p, e["name"], e["keys"], frozenset(e["types"])) for p, e in sorted(by_path.items())])
+
     def arrays(self) -> list[tuple[str, tuple[str, ...]]]:
         """(array path, keys of the array field) for every array, parents first."""
         found: dict[str, tuple[str, ...]] = {}

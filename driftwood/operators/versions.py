@@ -30,6 +30,11 @@ def leaf_set_digest(leaves) -> str:
     return hashlib.sha256(",".join(items).encode("utf-8")).hexdigest()
 
 
+def charsort_digest(text: str) -> str:
+    """Python twin of :func:`charsort_fingerprint` for one schema text."""
+    return hashlib.sha256("".join(sorted(text.replace(" ", ""))).encode("utf-8")).hexdigest()
+
+
 def latest_logged(log: DataFrame):
     """(highest id, leaf-set digest of its schema text); (0, None) for an empty log."""
     row = log.agg(F.max_by("schema", "id").alias("schema"), F.max("id").alias("id")).collect()[0]

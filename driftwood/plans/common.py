@@ -114,13 +114,14 @@ def resolved_columns(layout: Layout, stored: DataFrame | None, naming: str = "le
 
 def flat_rows(valid_files: DataFrame, stored: DataFrame | None = None,
               load_ts: datetime | None = None, naming: str = "leaf",
-              keep_empty: bool = False, carry: list[str] | None = None) -> DataFrame:
+              keep_empty: bool = False, carry: list[str] | None = None,
+              layout: Layout | None = None) -> DataFrame:
     """Flat rows of valid parsed files, typed to agree with ``stored``.
 
     Lineage columns: ``file_name`` is carried from the file row, and
     ``load_timestamp`` is ``load_ts`` on every row when given.
     """
-    layout = Layout.of(valid_files)
+    layout = layout or Layout.of(valid_files)
     spellings, types = resolved_columns(layout, stored, naming)
     rows = flatten(valid_files, layout, carry or FILE_CARRY, naming=naming,
                    keep_empty=keep_empty, types=types, spellings=spellings)

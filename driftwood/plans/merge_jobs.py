@@ -55,10 +55,10 @@ def pending_batch(hr: HrTables, stored: DataFrame | None, load_ts: datetime,
 
 
 def batch_of(valid_files: DataFrame, stored: DataFrame | None, load_ts: datetime,
-             order=None) -> Batch:
+             order=None, layout=None) -> Batch:
     """Flat rows of already parsed, valid files, ordered by ``order`` (file order by default)."""
     good = valid_files.withColumn(ORDER, landing_src.file_order() if order is None else order)
-    rows = flat_rows(good, stored=stored, load_ts=load_ts,
+    rows = flat_rows(good, stored=stored, load_ts=load_ts, layout=layout,
                      carry=["path", "modification_time", "length", "file_name", "file_date", ORDER])
     return Batch(good, rows)
 

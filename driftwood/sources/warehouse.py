@@ -78,14 +78,12 @@ class Warehouse:
         return df.drop(RUN_COLUMN)
 
     def append(self, name: str, df: DataFrame, run_id: str) -> None:
-        """Write ``df`` as the rows of run ``run_id``, replacing an earlier try of it."""
-        (
-            df.withColumn(RUN_COLUMN, F.lit(run_id))
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(RUN_COLUMN)
-            .parquet(self.path(name))
-        )
+        """Write ``df`` as the rows of run ``run_id``, replacing an earlier try of it.
+
+        Each run owns one ``run=<id>`` folder, overwritten as a whole, so a
+        replay leaves exactly one copy of the run's rows.
+        """
+        df.write.mode("overwrite").parquet(f"{self.path(name)}/{RUN_COLUMN}={run_id}")
 
     def current(self, name: str, base: DataFrame | None, exclude_run: str | None = None) -> DataFrame | None:
         """Base rows plus the rows runs appended here."""
