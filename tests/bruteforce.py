@@ -214,3 +214,34 @@ def replay(dir_: str, load_ts, start_empty: bool = False, ignore_ledger: bool =
         table = [t for t in table if t[0] is None or t[0] not in ids]
         table += [employee_tuple(r, base_name(f["path"]), load_ts) for r in rows]
     return table
+
+
+def data_files(dir_: str) -> list[dict]:
+    land = read(dir_, "hr_landing")
+    return [r for r in land.to_dict("records") if DATA_FILE.match(base_name(r["path"]))]
+
+
+def leaf_type(t: str) -> str:
+    return "string" if t == "null" else t
+
+
+def path_text(p: tuple) -> str:
+    out = ""
+    for k in p:
+        out = out + "[]" if k == "[]" else (f"{out}.{k}" if out else k)
+    return out
+
+
+def fingerprint(found) -> str:
+    import hashlib
+    items = sorted(f"{path_text(p)}:{leaf_type(t)}" for p, t in found)
+    return hashlib.sha256(",".join(items).encode()).hexdigest()
+
+
+def text(v):
+    """A JSON value as text the way a string column receives it."""
+    if v is None or isinstance(v, str):
+        return v
+    if isinstance(v, bool):
+        return "true" if v else "false"
+    return json.dumps(v, separators=(",", ":"))
