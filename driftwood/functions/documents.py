@@ -39,8 +39,8 @@ def _closing_char(content: Column) -> Column:
 def parse_files(files: DataFrame, content: str = "content") -> DataFrame:
     """Add parse results to a DataFrame of files with a text ``content`` column.
 
-    Added columns:
-      ``doc`` variant or null; ``root_kind`` object/array/scalar/null;
+    The content column is replaced by these:
+      ``root_kind`` object/array/scalar/null;
       ``parsable``; ``records`` array<variant>; ``all_objects``;
       ``record_count``; ``record_schema`` the merged variant type of a record;
       ``leaves`` array of leaf structs; ``leaf_clash``; ``reason``;
@@ -48,7 +48,8 @@ def parse_files(files: DataFrame, content: str = "content") -> DataFrame:
     """
     c = F.col(content)
     parsed = files.withColumn("doc", F.try_parse_json(c))
-    root_schema = F.schema_of_variant("doc")
+    parsed = parsed.withColumn("_root_schema", F.schema_of_variant("doc"))
+    root_schema = F.col("_root_schema")
     parsed = parsed.withColumn(
         "root_kind",
         F.when(F.col("doc").isNull(), F.lit(None))
@@ -71,12 +72,19 @@ def parse_files(files: DataFrame, content: str = "content") -> DataFrame:
               F.expr("try_variant_get(doc, '$', 'array<variant>')"))
     )
     parsed = parsed.withColumn("records", F.when(F.col("parsable"), records))
+    # The root schema merges all elements: it stays ARRAY<OBJECT<...>> only if
+    # every non-null element is an object (ARRAY<VOID> for [] or all nulls);
+    # null elements are then the only non-objects left to rule out.
+    array_of_objects = (
+        (root_schema.startswith("ARRAY<OBJECT<") | (root_schema == "ARRAY<VOID>"))
+        & F.forall("records", lambda e: ~F.is_variant_null(e))
+    )
     parsed = parsed.withColumn(
         "all_objects",
         F.coalesce(
-            F.forall("records", lambda e: F.coalesce(F.schema_of_variant(e).startswith("OBJECT<"), F.lit(False))),
+            (F.col("root_kind") == "object") | ((F.col("root_kind") == "array") & array_of_objects),
             F.lit(False),
-        ),
+        ) & F.col("parsable"),
     )
     parsed = parsed.withColumn("record_count", F.size("records"))
     record_schema = (
@@ -102,7 +110,9 @@ def parse_files(files: DataFrame, content: str = "content") -> DataFrame:
         F.when(F.col("reason") == REASON_LEAF_CLASH, F.lit(STAGE_PERSIST_DATA))
         .when(F.col("reason").isNotNull(), F.lit(STAGE_SCHEMA_VERSION)),
     )
-    return parsed
+    # The records hold everything later steps read; the text and the whole
+    # parsed document are not carried further.
+    return parsed.drop("doc", "_root_schema", content)
 
 
 def leaf_set(leaves: str | Column = "leaves") -> Column:

@@ -81,9 +81,22 @@ def ts_literal(ts: datetime) -> Column:
     return F.lit(ts).cast("timestamp")
 
 
+def spread(files: DataFrame, per_core: int = 2) -> DataFrame:
+    """Give a small listing at least a few partitions per core before heavy parsing.
+
+    A listing with file contents can be one small Parquet split that would be
+    parsed by one task; a large one already has many splits and is left alone,
+    so big inputs are never shuffled for this.
+    """
+    target = files.sparkSession.sparkContext.defaultParallelism * per_core
+    if files.rdd.getNumPartitions() < target:
+        return files.repartition(target)
+    return files
+
+
 def parsed(files: DataFrame) -> DataFrame:
     """Parse files once and keep the result for the several passes a job makes."""
-    return parse_files(files).persist()
+    return parse_files(spread(files)).persist()
 
 
 def valid(parsed_files: DataFrame) -> DataFrame:

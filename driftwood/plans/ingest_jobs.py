@@ -133,7 +133,8 @@ class IngestJob:
 
     def run(self, first_only: bool = False, stop_after: str | None = None) -> DataFrame:
         """Run the ingest; returns the published employee table."""
-        files = parsed(self.pending(first_only))
+        listing = self.pending(first_only)
+        files = parsed(listing)
         rejected = files.where(F.col("reason").isNotNull()).select(
             "path", "modification_time", "length", "file_name", "reason", "failed_stage")
         self.store.append("quarantine", rejected, self.run_id)
@@ -158,7 +159,7 @@ class IngestJob:
         if stop_after == STOP_AFTER_PUBLISH:
             raise IngestInterrupted(stop_after)
 
-        self.archive(good)
+        self.archive(good, listing)
         self.store.append("status", status_events(files), f"{self.run_id}-{uuid.uuid4().hex[:8]}")
         files.unpersist()
         if table is None:
@@ -176,12 +177,14 @@ class IngestJob:
         mine = good.select("file_name").distinct().withColumn("load_timestamp", ts_literal(self.load_ts))
         return table.join(mine, ["file_name", "load_timestamp"], "left_anti")
 
-    def archive(self, good: DataFrame) -> DataFrame:
+    def archive(self, good: DataFrame, listing: DataFrame) -> DataFrame:
         """Append loaded files to the ledger and copy their content to the archive path."""
         rows = archive_rows(good, self.load_ts)
+        loaded = listing.join(good.select("path", "modification_time"), ["path", "modification_time"],
+                              "left_semi")
         self.store.append(
             "archive",
-            good.select(paths.archive_path("path").alias("path"), "modification_time", "length", "content"),
+            loaded.select(paths.archive_path("path").alias("path"), "modification_time", "length", "content"),
             self.run_id,
         )
         self.store.append("ledger", rows.select(*LEDGER_COLUMNS), self.run_id)
@@ -189,9 +192,9 @@ class IngestJob:
 
     def run_archive_only(self) -> DataFrame:
         """Record and archive every loadable pending file without merging it."""
-        files = parsed(self.pending())
-        good = valid(files)
-        self.archive(good)
+        listing = self.pending()
+        good = valid(parsed(listing))
+        self.archive(good, listing)
         out = self.store.appended("ledger").select("path", "modification_time")
         return archive_rows(good, self.load_ts).join(out, ["path", "modification_time"], "left_semi")
 

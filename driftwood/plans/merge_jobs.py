@@ -364,7 +364,13 @@ def stored_table_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.sum(F.col("id").isNull().cast("long")).alias("null_id_rows"),
         F.max("load_timestamp").alias("load_timestamp"),
     )
-    distinct_rows = stored.distinct().groupBy("file_name").agg(F.count("*").alias("_distinct"))
+    # Equal rows have equal JSON text (nulls included as absent keys); grouping
+    # on its digest shuffles 64 characters per row instead of the row.
+    digest = F.sha2(F.to_json(F.struct(*[F.col(f"`{c}`") for c in stored.columns])), 256)
+    distinct_rows = (
+        stored.select("file_name", digest.alias("_row")).distinct()
+        .groupBy("file_name").agg(F.count("*").alias("_distinct"))
+    )
     return per.join(distinct_rows, "file_name").select(
         "file_name", "rows", F.col("keys").cast("long"), F.col("null_id_rows").cast("long"),
         (F.col("rows") - F.col("_distinct")).cast("long").alias("duplicate_rows"), "load_timestamp",

@@ -192,7 +192,9 @@ class LandingStreamIngest:
         if self.stop_in_batch is not None and batch_id == self.stop_in_batch:
             raise StreamInterrupted(f"stopped inside micro-batch {batch_id}")
         if good_meta:
-            self.store.append("archive", good.select(
+            loaded = files.join(good.select("path", "modification_time"),
+                                ["path", "modification_time"], "left_semi")
+            self.store.append("archive", loaded.select(
                 paths.archive_path("path").alias("path"), "modification_time", "length", "content"), run)
         journal = [
             {"kind": "quarantine", "path": r["path"], "modification_time": r["modification_time"],
