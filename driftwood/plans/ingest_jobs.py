@@ -3,8 +3,8 @@
 One :class:`IngestJob` run takes pending landing files and
 
 1. quarantines files that cannot be loaded, with the reason;
-2. appends a version-log row for each loadable file whose leaf set differs
-   from the previous one;
+2. appends a version-log row for each file parsing as objects whose leaf set
+   differs from the previous one;
 3. merges the loadable files, in order, into the employee table: staged
    first, then published from the staged copy;
 4. appends the loaded files to the ledger (last, so a failed run leaves them
@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from driftwood.functions import paths
 from driftwood.operators.versions import assign_versions, new_log_rows
 from driftwood.plans.common import (
-    DEFAULT_LOAD_TS, HrTables, employee_view, parsed, ts_literal, valid,
+    DEFAULT_LOAD_TS, HrTables, employee_view, parsable, parsed, ts_literal, valid,
 )
 from driftwood.plans.landing_jobs import archive_rows
 from driftwood.plans.merge_jobs import batch_of, merged_table
@@ -140,9 +140,10 @@ class IngestJob:
         self.store.append("quarantine", rejected, self.run_id)
         good = valid(files)
         has_good = not good.isEmpty()
-
-        if has_good:
-            self.log_versions(good)
+        # The schema step runs before the merge, so a file whose leaves clash
+        # is still versioned; only files that do not parse as objects are not.
+        # A single scheduled run changes nothing for a rejected file.
+        self.log_versions(good if first_only else parsable(files))
         if stop_after == STOP_AFTER_SCHEMA_LOG:
             raise IngestInterrupted(stop_after)
 

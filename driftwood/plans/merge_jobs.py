@@ -136,9 +136,10 @@ def _with_sources(batch: Batch) -> DataFrame:
 
 def date_guarded_merge(stored: DataFrame, sourced_rows: DataFrame) -> DataFrame:
     """Per key keep the rows of its latest source; stored rows rank below pending ones of a day."""
+    # Stored rows have no path or time: all stored rows of one date are one source.
     stored_src = stored.withColumn("_src", F.struct(
         paths.source_order_date(F.col("file_name")).alias("d"), F.lit(0).alias("k"),
-        F.col("file_name").alias("p"), F.lit(None).cast("timestamp").alias("t"),
+        F.lit(None).cast("string").alias("p"), F.lit(None).cast("timestamp").alias("t"),
     ))
     everything = align_union([stored_src, sourced_rows])
     return last_source_wins(everything, "_src").drop("_src")

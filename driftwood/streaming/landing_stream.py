@@ -32,7 +32,7 @@ from pyspark.sql.streaming import StreamingQuery
 from driftwood.functions import paths
 from driftwood.operators.align import align_union
 from driftwood.operators.merge import batch_keys
-from driftwood.functions.documents import leaf_set_fingerprint
+from driftwood.functions.documents import REASON_LEAF_CLASH, leaf_set_fingerprint
 from driftwood.functions.schema_text import struct_text
 from driftwood.operators.flatten import Layout
 from driftwood.operators.versions import charsort_digest, latest_logged
@@ -176,8 +176,10 @@ class LandingStreamIngest:
         state = self._state(batch_id, run)
         snapshot = state["snapshot"]
         good_meta = [r for r in meta if r["reason"] is None]
+        # Files whose leaves clash still parse, and are versioned before the merge rejects them.
+        versioned = [r for r in meta if r["reason"] in (None, REASON_LEAF_CLASH)]
         log_rows = []
-        for r in good_meta:
+        for r in versioned:
             if state["digest"] is None or r["fingerprint"] != state["digest"]:
                 state["log_id"] += 1
                 text = struct_text(r["record_schema"])
