@@ -68,3 +68,31 @@ def test_last_file_wins_equals_replay_of_pending_from_empty(spark, sf001):
         table = [t for t in table if t[0] is None or t[0] not in ids]
         table += [bruteforce.employee_tuple(r, bruteforce.base_name(f["path"]), LOAD_TS) for r in rows]
     assert got == _norm(table)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_late_file_guard_keeps_latest_dated_source(spark, data_root, folder):
+    from datetime import date, datetime
+
+    d = f"{data_root}/{folder}"
+
+    def when(name):
+        return bruteforce.file_date(name) or date(1, 1, 1)
+
+    sourced = []
+    for t in bruteforce.stored_tuples(bruteforce.read(d, "hr_employees")):
+        sourced.append(((when(t[9]), 0, "", datetime.min), t))
+    for f in bruteforce.pending_files(d):
+        recs, found, reason = bruteforce.parse_file(f["content"])
+        if reason:
+            continue
+        name = bruteforce.base_name(f["path"])
+        key = (when(name), 1, f["path"], f["modification_time"])
+        for r in bruteforce.flat_rows(recs, found):
+            sourced.append((key, bruteforce.employee_tuple(r, name, LOAD_TS)))
+    best = {}
+    for key, t in sourced:
+        if t[0] is not None and (t[0] not in best or key > best[t[0]]):
+            best[t[0]] = key
+    want = [t for key, t in sourced if t[0] is None or key == best[t[0]]]
+    assert _rows(merge_jobs.late_file_guard(spark, d)) == _norm(want)
