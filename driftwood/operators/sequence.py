@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 from driftwood.session import reliable_checkpoint
 
 
-def _ranged(df: DataFrame, order: list[Column], partitions: int | None):
+def ranged_partitions(df: DataFrame, order: list[Column], partitions: int | None = None):
+    """Range-partition and sort ``df`` by ``order``; adds ``_pid`` and ``_mono`` (checkpointed)."""
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     keys = [f"_o{i}" for i in range(len(order))]
@@ -49,7 +50,7 @@ def _offsets(ranged: DataFrame, value: Column):
 def number_rows(df: DataFrame, order: list[Column], name: str = "seq",
                 partitions: int | None = None) -> DataFrame:
     """Add ``name`` = 1, 2, ... following ``order`` (which must be a total order)."""
-    ranged, keys = _ranged(df, order, partitions)
+    ranged, keys = ranged_partitions(df, order, partitions)
     offsets = _offsets(ranged, F.lit(1))
     local = F.col("_mono") - F.shiftleft(F.col("_pid").cast("long"), 33)
     return (
@@ -62,7 +63,7 @@ def number_rows(df: DataFrame, order: list[Column], name: str = "seq",
 def running_sum(df: DataFrame, order: list[Column], value: str, name: str,
                 partitions: int | None = None) -> DataFrame:
     """Add ``name``: the sum of ``value`` over all rows up to and including this one."""
-    ranged, keys = _ranged(df, order, partitions)
+    ranged, keys = ranged_partitions(df, order, partitions)
     offsets = _offsets(ranged, F.col(value))
     w = Window.partitionBy("_pid").orderBy("_mono").rowsBetween(Window.unboundedPreceding, 0)
     return (

@@ -16,12 +16,12 @@ from __future__ import annotations
 import hashlib
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from driftwood.functions.documents import charsort_fingerprint, leaf_set_fingerprint
 from driftwood.functions.schema_text import logged_schema_leaves, struct_text_udf
-from driftwood.operators.sequence import number_rows, previous_in_order, running_sum
+from driftwood.operators.sequence import ranged_partitions
 
 
 def leaf_set_digest(leaves) -> str:
@@ -48,17 +48,44 @@ def assign_versions(files: DataFrame, order: list[Column], log: DataFrame | None
     """Add ``file_seq``, ``fingerprint``, ``is_new`` and ``version_id`` to parsed files.
 
     ``files`` must be parsable (records are objects) and carry ``leaves``.
+    One range-partitioned pass: inside a partition the previous file is a lag;
+    across partitions only each partition's count, first and last fingerprint
+    and number of changes reach the driver, which turns them into offsets.
     """
     base_id, base_digest = latest_logged(log) if log is not None else (0, None)
-    numbered = number_rows(files.withColumn("fingerprint", leaf_set_fingerprint("leaves")), order, seq)
-    with_prev = previous_in_order(numbered, seq, ["fingerprint"])
-    first_prev = F.lit(base_digest) if base_digest is not None else F.lit(None).cast("string")
-    prev = F.when(F.col(seq) == 1, first_prev).otherwise(F.col("prev_fingerprint"))
-    flagged = with_prev.withColumn(
-        "is_new", prev.isNull() | (F.col("fingerprint") != prev)
-    ).withColumn("_new", F.col("is_new").cast("long")).drop("prev_fingerprint")
-    counted = running_sum(flagged, [F.col(seq)], "_new", "_opened")
-    return counted.withColumn("version_id", F.col("_opened") + F.lit(base_id)).drop("_new", "_opened")
+    spark = files.sparkSession
+    ranged, keys = ranged_partitions(
+        files.withColumn("fingerprint", leaf_set_fingerprint("leaves")), order)
+    w = Window.partitionBy("_pid").orderBy("_mono")
+    local = (
+        ranged.withColumn("_n", F.row_number().over(w))
+        .withColumn("_prev", F.lag("fingerprint").over(w))
+        .withColumn("_change", (F.col("_prev").isNotNull() & (F.col("_prev") != F.col("fingerprint"))).cast("long"))
+    )
+    stats = local.groupBy("_pid").agg(
+        F.count("*").alias("n"),
+        F.min_by("fingerprint", "_mono").alias("first"),
+        F.max_by("fingerprint", "_mono").alias("last"),
+        F.sum("_change").alias("changes"),
+    ).collect()
+    rows, prev_last, seen, opened = [], base_digest, 0, 0
+    for st in sorted(stats, key=lambda r: r["_pid"]):
+        first_new = prev_last is None or st["first"] != prev_last
+        rows.append((int(st["_pid"]), seen, opened, bool(first_new)))
+        seen += int(st["n"])
+        opened += int(first_new) + int(st["changes"] or 0)
+        prev_last = st["last"]
+    # One row per partition: a bounded table, safe to broadcast.
+    offsets = F.broadcast(spark.createDataFrame(
+        rows, "_pid int, _seen long, _opened long, _first_new boolean"))
+    flagged = local.join(offsets, "_pid").withColumn(
+        "is_new", F.when(F.col("_n") == 1, F.col("_first_new")).otherwise(F.col("_change") == 1))
+    running = F.sum(F.col("is_new").cast("long")).over(w.rowsBetween(Window.unboundedPreceding, 0))
+    return flagged.select(
+        "*",
+        (F.col("_seen") + F.col("_n")).alias(seq),
+        (F.lit(base_id) + F.col("_opened") + running).alias("version_id"),
+    ).drop("_pid", "_mono", "_n", "_prev", "_change", "_seen", "_opened", "_first_new", *keys)
 
 
 def new_log_rows(versioned: DataFrame, load_ts: datetime) -> DataFrame:

@@ -240,10 +240,10 @@ def column_coverage(spark: SparkSession, tables_dir: str,
     out = stacked.groupBy(F.col("s.column_name").alias("column_name")).agg(
         F.sum("s.filled").cast("long").alias("filled_rows"),
         F.count_distinct(F.when(F.col("s.filled") > 0, F.col("file_name"))).alias("files"),
+        # Every column sees every file once, so this is the table's row count.
+        F.sum("_rows").cast("long").alias("total_rows"),
     )
-    total = table.count()
-    return out.select("column_name", "filled_rows", F.col("files").cast("long"),
-                      F.lit(total).cast("long").alias("total_rows"))
+    return out.select("column_name", "filled_rows", F.col("files").cast("long"), "total_rows")
 
 
 def records_dropped_by_flatten(spark: SparkSession, tables_dir: str) -> DataFrame:
