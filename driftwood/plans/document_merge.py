@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from driftwood.functions.documents import parse_files
 from driftwood.operators.merge import last_source_wins
 from driftwood.plans.common import flat_rows
+from driftwood.plans.merge_jobs import with_key
 from driftwood.sources import landing as landing_src
 
 ORDER = "_order"
@@ -31,6 +32,6 @@ def merge_documents(listing: DataFrame, order: Column | None = None, key: str =
     files = files.withColumn(ORDER, landing_src.file_order() if order is None else order)
     good = parse_files(files).where(F.col("reason").isNull()).persist()
     keep = ["path", "file_name", ORDER] + (carry or [])
-    rows = flat_rows(good, carry=keep)
+    rows = with_key(flat_rows(good, carry=keep), key)
     winners = last_source_wins(rows, ORDER, key)
     return winners.drop(ORDER)

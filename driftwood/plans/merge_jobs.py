@@ -60,7 +60,14 @@ def batch_of(valid_files: DataFrame, stored: DataFrame | None, load_ts: datetime
     good = valid_files.withColumn(ORDER, landing_src.file_order() if order is None else order)
     rows = flat_rows(good, stored=stored, load_ts=load_ts, layout=layout,
                      carry=["path", "modification_time", "length", "file_name", "file_date", ORDER])
-    return Batch(good, rows)
+    return Batch(good, with_key(rows))
+
+
+def with_key(rows: DataFrame, key: str = "id") -> DataFrame:
+    """Files whose records never carry the key give rows with a null key."""
+    if key.lower() in {c.lower() for c in rows.columns}:
+        return rows
+    return rows.withColumn(key, F.lit(None).cast("string"))
 
 
 def merged_table(stored: DataFrame | None, batch: Batch, key: str = "id") -> DataFrame:

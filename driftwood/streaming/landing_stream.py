@@ -10,9 +10,9 @@ Processing (``foreachBatch``)
   Each micro-batch runs the batch ingest's steps on its files, in arrival
   order: quarantine rejects, log new schema versions, merge into the table,
   record the ledger and archive, emit status events. Every write belongs to
-  the micro-batch: appended tables get a ``run=b<batch id>`` partition and the
-  table a ``v=<batch id>`` snapshot; the status rows, written last, name the
-  snapshot the micro-batch committed.
+  the micro-batch: it appends its parsed files, archive copies and one
+  journal record, each in a ``run=b<batch id>`` partition; the journal,
+  written last, commits the micro-batch.
   A micro-batch cut short is replayed by Structured Streaming with the same
   id after a restart and overwrites exactly its own output, so no file is
   loaded twice or skipped.
@@ -32,11 +32,10 @@ from pyspark.sql.streaming import StreamingQuery
 from driftwood.functions import paths
 from driftwood.operators.align import align_union
 from driftwood.operators.merge import batch_keys
-from driftwood.functions.documents import REASON_LEAF_CLASH, leaf_set_fingerprint
+from driftwood.functions.documents import REASON_LEAF_CLASH, leaf_set_fingerprint, parse_files
 from driftwood.functions.schema_text import struct_text
-from driftwood.operators.flatten import Layout
 from driftwood.operators.versions import charsort_digest, latest_logged
-from driftwood.plans.common import DEFAULT_LOAD_TS, employee_view, parsed, valid
+from driftwood.plans.common import DEFAULT_LOAD_TS, employee_view, valid
 from driftwood.plans.ingest_jobs import LEDGER_COLUMNS, LOG_COLUMNS
 from driftwood.plans.merge_jobs import Batch, batch_of, merged_table
 from driftwood.plans.scheduler_jobs import SUCCESS_MESSAGE
@@ -48,7 +47,7 @@ LISTING_SCHEMA = "path string, modification_time timestamp, length bigint, conte
 # One journal record per micro-batch holds all of its bookkeeping rows, told
 # apart by ``kind``; writing it is the micro-batch's commit.
 JOURNAL_SCHEMA = (
-    "kind string, batch_id long, snapshot long, path string, modification_time timestamp, "
+    "kind string, batch_id long, path string, modification_time timestamp, "
     "length bigint, file_name string, status string, failed_stage string, message string, "
     "reason string, processed_at timestamp, id bigint, schema string, version string, "
     "load_timestamp timestamp"
@@ -56,7 +55,7 @@ JOURNAL_SCHEMA = (
 JOURNAL_COLUMNS = [c.strip().split(" ")[0] for c in JOURNAL_SCHEMA.split(",")]
 JOURNAL_VIEWS = {
     "status": ["batch_id", "path", "modification_time", "file_name", "status", "failed_stage",
-               "message", "snapshot"],
+               "message"],
     "ledger": ["path", "modification_time", "length", "processed_at"],
     "log": ["id", "schema", "version", "file_name", "load_timestamp"],
     "quarantine": ["path", "modification_time", "length", "file_name", "reason", "failed_stage"],
@@ -89,7 +88,13 @@ class LandingStreamIngest:
     ``employees``, ``ledger`` and ``schema_log`` are the tables the warehouse
     starts from. ``late_files_lose`` turns on the file-date guard.
     ``stop_in_batch`` stops the stream inside that micro-batch, right after
-    its table snapshot is written (used to exercise recovery).
+    its loaded files are written (used to exercise recovery).
+
+    A micro-batch writes only what it brings: its parsed loadable files
+    (records kept as VARIANT), its archive copies and one journal record. The
+    table is the stored table merged with every committed micro-batch's files
+    in batch order, the same plan the batch ingest runs, so no micro-batch
+    rewrites the whole table.
     """
 
     def __init__(self, spark: SparkSession, store: Warehouse, employees: DataFrame,
@@ -103,11 +108,9 @@ class LandingStreamIngest:
         self.load_ts = load_ts
         self.late_files_lose = late_files_lose
         self.stop_in_batch = stop_in_batch
+        self._cached: dict | None = None
 
     # State -------------------------------------------------------------------
-    # Within one run micro-batches are sequential, so the little state a batch
-    # needs (last table snapshot, newest logged version) is kept on the driver
-    # after it has been read once from the warehouse.
 
     def _journal(self, kind: str) -> DataFrame | None:
         journal = self.store.appended("journal")
@@ -115,28 +118,7 @@ class LandingStreamIngest:
             return None
         return journal.where(F.col("kind") == kind).select(*JOURNAL_VIEWS[kind])
 
-    def _last_commit(self, before: int | None = None):
-        # The journal is written last in a micro-batch; its status rows carry
-        # the table snapshot the micro-batch left, so they are the commit.
-        commits = self._journal("status")
-        if commits is None:
-            return None
-        if before is not None:
-            commits = commits.where(F.col("batch_id") < before)
-        row = commits.agg(F.max_by("snapshot", "batch_id").alias("s"), F.max("batch_id").alias("b")).collect()[0]
-        return None if row["b"] is None else row["s"]
-
-    def table(self, before: int | None = None) -> DataFrame:
-        """The table after the last committed micro-batch (before ``before``)."""
-        snap = self._last_commit(before)
-        return self._table_at(-1 if snap is None else snap)
-
-    def _table_at(self, snap: int) -> DataFrame:
-        if snap < 0:
-            return self.base_employees
-        return self.spark.read.parquet(self.store.path(f"employees/v={snap}"))
-
-    def schema_log(self, exclude_run: str | None = None) -> DataFrame:
+    def schema_log(self) -> DataFrame:
         """The version log: the base rows plus those logged by committed micro-batches."""
         added = self._journal("log")
         return self.base_log if added is None else self.base_log.unionByName(added)
@@ -145,36 +127,53 @@ class LandingStreamIngest:
         added = self._journal("ledger")
         return self.base_ledger if added is None else self.base_ledger.unionByName(added)
 
-    def _state(self, batch_id: int, run: str) -> dict:
-        state = getattr(self, "_cached", None)
+    def _log_state(self, batch_id: int) -> dict:
+        # Micro-batches of one run are sequential: the newest logged version is
+        # read once from the warehouse, then carried on the driver.
+        state = self._cached
         if state is None or state["next"] != batch_id:
-            snap = self._last_commit(batch_id)
             top, digest = latest_logged(self.schema_log())
-            state = {"snapshot": -1 if snap is None else snap, "log_id": top, "digest": digest}
+            state = {"log_id": top, "digest": digest}
         return state
 
-    # One micro-batch -----------------------------------------------------------
+    def loaded_files(self) -> DataFrame | None:
+        """Parsed files of committed micro-batches (a replayed batch counts once)."""
+        loaded = self.store.appended("loaded")
+        status = self._journal("status")
+        if loaded is None or status is None:
+            return None
+        return loaded.join(status.select("batch_id").distinct(), "batch_id", "left_semi")
+
+    def table(self) -> DataFrame:
+        """The stored table after merging every committed micro-batch in order."""
+        loaded = self.loaded_files()
+        if loaded is None:
+            return self.base_employees
+        order = F.struct(F.col("batch_id").alias("b"), landing_src.arrival_order().alias("a"))
+        batch = batch_of(loaded, self.base_employees, self.load_ts, order=order)
+        if self.late_files_lose:
+            return date_guarded_stream_merge(self.base_employees, batch)
+        return merged_table(self.base_employees, batch)
 
-    def _merge(self, table: DataFrame, good: DataFrame, layout: Layout) -> DataFrame:
-        batch = batch_of(good, table, self.load_ts, order=landing_src.arrival_order(), layout=layout)
-        if not self.late_files_lose:
-            return merged_table(table, batch)
-        return date_guarded_stream_merge(table, batch)
+    def publish_table(self, run_id: str = "stream") -> DataFrame:
+        """Stage and publish the current table as a plain Parquet table."""
+        return self.store.replace("employees", self.table(), run_id)
+
+    # One micro-batch -----------------------------------------------------------
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         run = f"b{batch_id:09d}"
         files = landing_src.data_files(batch.select("path", "modification_time", "length", "content"))
-        checked = parsed(files)
+        checked = parse_files(files).persist()
         # One row per file of this micro-batch: bounded by maxFilesPerTrigger.
         meta = sorted(
             checked.select(
                 "path", "modification_time", "length", "file_name", "reason", "failed_stage",
-                "record_schema", "leaves", leaf_set_fingerprint("leaves").alias("fingerprint"),
+                "record_schema", leaf_set_fingerprint("leaves").alias("fingerprint"),
             ).collect(),
             key=lambda r: (r["modification_time"], r["path"]),
         )
-        state = self._state(batch_id, run)
-        snapshot = state["snapshot"]
+        state = self._log_state(batch_id)
         good_meta = [r for r in meta if r["reason"] is None]
         # Files whose leaves clash still parse, and are versioned before the merge rejects them.
         versioned = [r for r in meta if r["reason"] in (None, REASON_LEAF_CLASH)]
@@ -187,10 +186,9 @@ class LandingStreamIngest:
             state["digest"] = r["fingerprint"]
         good = valid(checked)
         if good_meta:
-            layout = Layout.from_leaves(r["leaves"] for r in good_meta)
-            merged = self._merge(self._table_at(snapshot), good, layout)
-            merged.write.mode("overwrite").parquet(self.store.path(f"employees/v={batch_id}"))
-            snapshot = batch_id
+            self.store.append("loaded", good.select(
+                F.lit(batch_id).cast("long").alias("batch_id"), "path", "modification_time", "length",
+                "file_name", "file_date", "records", "leaves", "record_schema"), run)
         if self.stop_in_batch is not None and batch_id == self.stop_in_batch:
             raise StreamInterrupted(f"stopped inside micro-batch {batch_id}")
         if good_meta:
@@ -219,13 +217,13 @@ class LandingStreamIngest:
              "file_name": r["file_name"], "status": "Fail" if r["failed_stage"] else "Success",
              "failed_stage": r["failed_stage"],
              "message": f"Task {r['failed_stage']} failed." if r["failed_stage"] else SUCCESS_MESSAGE,
-             "batch_id": batch_id, "snapshot": snapshot}
+             "batch_id": batch_id}
             for r in meta
         ]
         rows = [tuple(j.get(c) for c in JOURNAL_COLUMNS) for j in journal]
+        # Written last: the journal record is the micro-batch's commit.
         self.store.append("journal", self.spark.createDataFrame(rows, JOURNAL_SCHEMA).coalesce(1), run)
         checked.unpersist()
-        state["snapshot"] = snapshot
         state["next"] = batch_id + 1
         self._cached = state
 
