@@ -60,17 +60,33 @@ def number_rows(df: DataFrame, order: list[Column], name: str = "seq",
     )
 
 
-def running_sum(df: DataFrame, order: list[Column], value: str, name: str,
+def running_sum(df: DataFrame, order: list[Column], value: str | list[str], name: str | list[str],
                 partitions: int | None = None) -> DataFrame:
-    """Add ``name``: the sum of ``value`` over all rows up to and including this one."""
+    """Add running sums: each ``name`` sums its ``value`` over all rows up to this one.
+
+    Several columns share one range-partitioned pass.
+    """
+    values = [value] if isinstance(value, str) else list(value)
+    names = [name] if isinstance(name, str) else list(name)
     ranged, keys = ranged_partitions(df, order, partitions)
-    offsets = _offsets(ranged, F.col(value))
+    spark = ranged.sparkSession
+    totals = {
+        r["_pid"]: [int(r[f"_t{i}"] or 0) for i in range(len(values))]
+        for r in ranged.groupBy("_pid").agg(
+            *[F.sum(v).alias(f"_t{i}") for i, v in enumerate(values)]).collect()
+    }
+    rows, acc = [], [0] * len(values)
+    for pid in sorted(totals):
+        rows.append((int(pid), *acc))
+        acc = [a + t for a, t in zip(acc, totals[pid])]
+    # One row per partition: a bounded table, safe to broadcast.
+    offsets = F.broadcast(spark.createDataFrame(
+        rows, "_pid int, " + ", ".join(f"_s{i} long" for i in range(len(values)))))
     w = Window.partitionBy("_pid").orderBy("_mono").rowsBetween(Window.unboundedPreceding, 0)
-    return (
-        ranged.join(offsets, "_pid")
-        .withColumn(name, F.sum(value).over(w) + F.col("_start"))
-        .drop("_pid", "_mono", "_start", *keys)
-    )
+    out = ranged.join(offsets, "_pid")
+    for i, (v, n) in enumerate(zip(values, names)):
+        out = out.withColumn(n, F.sum(v).over(w) + F.col(f"_s{i}"))
+    return out.drop("_pid", "_mono", *[f"_s{i}" for i in range(len(values))], *keys)
 
 
 def previous_in_order(df: DataFrame, seq: str, cols: list[str], prefix: str = "prev_") -> DataFrame:

@@ -351,9 +351,8 @@ def per_file_load_report(spark: SparkSession, tables_dir: str,
     stored_rows = stored.count()
     stored_keys = stored.where(F.col("id").isNotNull()).select("id").distinct().count()
     log_rows = hr.schema_log.count()
-    acc = base
-    for src, dst in [("net_rows", "_r"), ("new_keys", "_k"), ("new_columns", "_c"), ("new_version", "_v")]:
-        acc = running_sum(acc, [F.col("file_seq")], src, dst)
+    acc = running_sum(base, [F.col("file_seq")], ["net_rows", "new_keys", "new_columns", "new_version"],
+                      ["_r", "_k", "_c", "_v"])
     return acc.select(
         F.col("file_seq").cast("long"), *FILE_KEY, "batch_rows", "batch_columns", "rows_replaced",
         (F.col("_r") + stored_rows).cast("long").alias("table_rows"),

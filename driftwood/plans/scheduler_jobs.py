@@ -30,9 +30,13 @@ def distinct_attempts(task_runs: DataFrame) -> DataFrame:
 def status_messages(task_runs: DataFrame) -> DataFrame:
     """One Fail event per failed attempt and one Success event per finished run."""
     runs = distinct_attempts(task_runs)
-    local_time = F.date_format(
-        F.to_timestamp(F.substring(F.col("ts"), 1, 19), "yyyy-MM-dd'T'HH:mm:ss"),
-        "MM-dd-yyyy HH:mm:ss",
+    # The local date and time exactly as written, rearranged as text: no time
+    # zone is applied, so no daylight-saving rule can shift it.
+    ts = F.col("ts")
+    local_time = F.when(
+        ts.rlike(r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}"),
+        F.concat(F.substring(ts, 6, 2), F.lit("-"), F.substring(ts, 9, 2), F.lit("-"),
+                 F.substring(ts, 1, 4), F.lit(" "), F.substring(ts, 12, 8)),
     )
     fails = runs.where(F.col("state") == "failed").select(
         "run_id",
