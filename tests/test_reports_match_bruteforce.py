@@ -223,3 +223,63 @@ def test_batch_keys_stored_survivors_and_as_of(spark, data_root, folder):
         table = [t for t in table if t[0] is None or t[0] not in ids]
         table += [(r.get("id"),) for r in rows]
     assert merge_jobs.employee_table_as_of(spark, d).count() == len(table)
+
+
+def _unit(path):
+    if "/landing/hr/new/" not in path:
+        return None
+    rest = path.split("/landing/hr/new/", 1)[1]
+    return rest.split("/", 1)[0] if "/" in rest else None
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_schema_drift_between_files(spark, data_root, folder):
+    d = f"{data_root}/{folder}"
+    by_unit = {}
+    for f in bf.data_files(d):
+        _, found, reason = bf.parse_file(f["content"])
+        if reason in ("unparsable", "not_object"):
+            continue
+        by_unit.setdefault(_unit(f["path"]), []).append(
+            (bf.order_key(f), f, {bf.path_text(p): bf.leaf_type(t) for p, t in found}))
+    want = Counter()
+    for unit, files in by_unit.items():
+        files.sort(key=lambda x: x[0])
+        for (_, prev, old), (_, cur, new) in zip(files, files[1:]):
+            for field in set(old) | set(new):
+                o, n = old.get(field), new.get(field)
+                change = "added" if o is None else "removed" if n is None else "retyped" if o != n else None
+                if change:
+                    want[(unit, cur["path"], cur["modification_time"], prev["path"], field, change, o, n)] += 1
+    assert _bag(schema_jobs.schema_drift_between_files(spark, d)) == want
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_schema_diff_table_vs_file(spark, data_root, folder):
+    d = f"{data_root}/{folder}"
+    table = {f.name.lower(): (f.name, f.dataType.simpleString())
+             for f in spark.read.parquet(f"{d}/hr_employees.parquet").schema}
+    want = Counter()
+    for f in bf.pending_files(d):
+        _, found, reason = bf.parse_file(f["content"])
+        if reason in ("unparsable", "not_object"):
+            continue
+        cols = {}
+        for p, t in found:
+            name = [k for k in p if k != "[]"][-1]
+            cols.setdefault(name.lower(), set()).add((name, bf.leaf_type(t)))
+        cols.setdefault("file_name", set()).add(("file_name", "string"))
+        cols.setdefault("load_timestamp", set()).add(("load_timestamp", "timestamp"))
+        rows = set()
+        for key, spelled in cols.items():
+            for name, t in spelled:
+                if key not in table:
+                    rows.add((name, "added", None, t))
+                elif table[key][1] != t:
+                    rows.add((table[key][0], "retyped", table[key][1], t))
+        for key, (name, t) in table.items():
+            if key not in cols:
+                rows.add((name, "missing", t, None))
+        for r in rows:
+            want[(f["path"], f["modification_time"], r[0], r[1], r[2], r[3])] += 1
+    assert _bag(schema_jobs.schema_diff_table_vs_file(spark, d)) == want
