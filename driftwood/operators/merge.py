@@ -53,14 +53,3 @@ def last_source_wins(rows: DataFrame, order: str | Column, key: str = "id") -> D
         F.col(key).isNull() | (F.col("_src") == F.col("_last"))
     )
     return kept.drop("_src", "_last")
-
-
-def merge_in_order(stored: DataFrame, batch: DataFrame, order: str | Column,
-                   key: str = "id") -> DataFrame:
-    """The table after replacing by key with each batch source in ``order``."""
-    winners = last_source_wins(batch, order, key)
-    return align_union([rows_not_in_batch(stored, batch, key), winners.drop(*_order_cols(order))])
-
-
-def _order_cols(order) -> list[str]:
-    return [order] if isinstance(order, str) else []
