@@ -10,8 +10,8 @@ Processing (``foreachBatch``)
   Each micro-batch runs the batch ingest's steps on its files, in arrival
   order: quarantine rejects, log new schema versions, merge into the table,
   record the ledger and archive, emit status events. Every write belongs to
-  the micro-batch: it appends its parsed files, archive copies and one
-  journal record, each in a ``run=b<batch id>`` partition; the journal,
+  the micro-batch: it appends its parsed files with their archive copies, and
+  one journal record, each in a ``run=b<batch id>`` partition; the journal,
   written last, commits the micro-batch.
   A micro-batch cut short is replayed by Structured Streaming with the same
   id after a restart and overwrites exactly its own output, so no file is
@@ -150,7 +150,7 @@ class LandingStreamIngest:
         if loaded is None:
             return self.base_employees
         order = F.struct(F.col("batch_id").alias("b"), landing_src.arrival_order().alias("a"))
-        batch = batch_of(loaded, self.base_employees, self.load_ts, order=order)
+        batch = batch_of(loaded.drop("content", "archive_path"), self.base_employees, self.load_ts, order=order)
         if self.late_files_lose:
             return date_guarded_stream_merge(self.base_employees, batch)
         return merged_table(self.base_employees, batch)
@@ -186,16 +186,15 @@ class LandingStreamIngest:
             state["digest"] = r["fingerprint"]
         good = valid(checked)
         if good_meta:
-            self.store.append("loaded", good.select(
+            # Parsed records for the merge and the archive copy of the text, in
+            # one write; both count only once the journal commits the batch.
+            text = files.select("path", "modification_time", "content")
+            self.store.append("loaded", good.join(text, ["path", "modification_time"]).select(
                 F.lit(batch_id).cast("long").alias("batch_id"), "path", "modification_time", "length",
-                "file_name", "file_date", "records", "leaves", "record_schema"), run)
+                "file_name", "file_date", "records", "leaves", "record_schema",
+                paths.archive_path("path").alias("archive_path"), "content"), run)
         if self.stop_in_batch is not None and batch_id == self.stop_in_batch:
             raise StreamInterrupted(f"stopped inside micro-batch {batch_id}")
-        if good_meta:
-            loaded = files.join(good.select("path", "modification_time"),
-                                ["path", "modification_time"], "left_semi")
-            self.store.append("archive", loaded.select(
-                paths.archive_path("path").alias("path"), "modification_time", "length", "content"), run)
         journal = [
             {"kind": "quarantine", "path": r["path"], "modification_time": r["modification_time"],
              "length": r["length"], "file_name": r["file_name"], "reason": r["reason"],
@@ -260,6 +259,13 @@ class LandingStreamIngest:
     def quarantine(self) -> DataFrame | None:
         return self._journal("quarantine")
 
+    def archive(self) -> DataFrame | None:
+        """Archived copies of the committed micro-batches' loaded files."""
+        loaded = self.loaded_files()
+        if loaded is None:
+            return None
+        return loaded.select(F.col("archive_path").alias("path"), "modification_time", "length", "content")
+
 
 def date_guarded_stream_merge(table: DataFrame, batch: Batch) -> DataFrame:
     """Merge a micro-batch where a file replaces a key only if dated on or after its rows.
