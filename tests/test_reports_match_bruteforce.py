@@ -283,3 +283,30 @@ def test_schema_diff_table_vs_file(spark, data_root, folder):
         for r in rows:
             want[(f["path"], f["modification_time"], r[0], r[1], r[2], r[3])] += 1
     assert _bag(schema_jobs.schema_diff_table_vs_file(spark, d)) == want
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_load_report_columns_and_log_length(spark, data_root, folder):
+    d = f"{data_root}/{folder}"
+    from driftwood.functions.schema_text import logged_schema_leaves
+    emp = bf.read(d, "hr_employees")
+    cols = {c.lower() for c in emp.columns}
+    log = bf.read(d, "hr_schema_log").sort_values("id")
+    log_rows = len(log)
+    prev = bf.fingerprint([(tuple(l["keys"]), l["type"]) for l in logged_schema_leaves(log["schema"].iloc[-1])])
+    want = []
+    seq = 0
+    for f in bf.pending_files(d):
+        recs, found, reason = bf.parse_file(f["content"])
+        if reason:
+            continue
+        seq += 1
+        names = {[k for k in p if k != "[]"][-1].lower() for p, _ in found}
+        cols |= names
+        fp = bf.fingerprint(found)
+        log_rows += int(fp != prev)
+        prev = fp
+        want.append((seq, len(names) + 2, len(cols), log_rows))
+    got = sorted((r["file_seq"], r["batch_columns"], r["table_columns"], r["log_rows"])
+                 for r in merge_jobs.per_file_load_report(spark, d).collect())
+    assert got == want
