@@ -27,8 +27,8 @@ def batch_keys(batch: DataFrame, key: str = "id") -> DataFrame:
 
 
 def rows_not_in_batch(stored: DataFrame, batch: DataFrame, key: str = "id") -> DataFrame:
-    """Stored rows whose key is null or absent from the batch (a left anti join)."""
-    return stored.join(batch_keys(batch, key), key, "left_anti")
+    """Stored rows whose key is null or absent from the batch (a left anti join), columns as stored."""
+    return stored.join(batch_keys(batch, key), key, "left_anti").select(*[F.col(f"`{c}`") for c in stored.columns])
 
 
 def replace_by_key(stored: DataFrame, batch: DataFrame, key: str = "id") -> DataFrame:
