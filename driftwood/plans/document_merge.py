@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from driftwood.functions.documents import parse_files
-from driftwood.operators.merge import last_source_wins
+from driftwood.operators.merge import hot_keys, last_source_wins
 from driftwood.plans.common import flat_rows
 from driftwood.plans.merge_jobs import with_key
 from driftwood.sources import landing as landing_src
@@ -33,5 +33,5 @@ def merge_documents(listing: DataFrame, order: Column | None = None, key: str =
     good = parse_files(files).where(F.col("reason").isNull()).persist()
     keep = ["path", "file_name", ORDER] + (carry or [])
     rows = with_key(flat_rows(good, carry=keep), key)
-    winners = last_source_wins(rows, ORDER, key)
+    winners = last_source_wins(rows, ORDER, key, hot=hot_keys(rows, key))
     return winners.drop(ORDER)

@@ -161,3 +161,20 @@ def test_versions_open_on_every_change(spark):
     v = assign_versions(p, [landing_src.file_order()], None).orderBy("file_seq").collect()
     assert [r["version_id"] for r in v] == [1, 1, 2, 3]
     assert [r["is_new"] for r in v] == [True, False, True, True]
+
+
+def test_salting_hot_keys_changes_no_result(spark):
+    from driftwood.operators.merge import hot_keys, rows_not_in_batch
+
+    rows = spark.createDataFrame(
+        [("hot", i % 3, f"v{i}") for i in range(60)] + [("cold", 1, "c"), (None, 5, "n")],
+        "id string, seq int, v string")
+    plain = sorted(map(tuple, last_source_wins(rows, "seq").collect()), key=repr)
+    salted = sorted(map(tuple, last_source_wins(rows, "seq", hot=["hot"], splits=4).collect()), key=repr)
+    assert plain == salted and len(plain) == 22
+    stored = spark.createDataFrame([("hot", 1), ("cold", 2), ("other", 3), (None, 4)], "id string, x int")
+    batch = rows.where("id <> 'cold'")
+    assert sorted(map(tuple, rows_not_in_batch(stored, batch, hot=["hot"], splits=4).collect()), key=repr) == \
+        sorted(map(tuple, rows_not_in_batch(stored, batch).collect()), key=repr)
+    assert hot_keys(rows, min_rows=50) == ["hot"]
+    assert hot_keys(rows) == []
