@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import re
 from collections import Counter
 
@@ -23,7 +24,7 @@ def test_json_document_scan(spark, data_root, folder):
     want = Counter()
     for f in bf.data_files(d):
         try:
-            v = bf.json.loads(f["content"])
+            v = json.loads(f["content"])
         except ValueError:
             continue
         recs = [v] if isinstance(v, dict) else (v if isinstance(v, list) else [])
@@ -77,7 +78,6 @@ def test_flatten(spark, data_root, folder, keep_empty):
             continue
         rows = bf.flat_rows(recs, found, keep_empty=keep_empty)
         has_skills = any(p[0] == "skills" for p, _ in found)
-        rec_index = 0
         # flat_rows walks records in order; recover each row's record index.
         per_rec = []
         for i, r in enumerate(recs):
@@ -91,7 +91,6 @@ def test_flatten(spark, data_root, folder, keep_empty):
                   bf.text(row.get("type")), bf.text(row.get("currency")),
                   None if row.get("value") is None else float(row["value"]),
                   bf.text(row.get("skills")))] += 1
-        del rec_index
     job = document_jobs.flatten_keep_empty if keep_empty else document_jobs.flatten_documents
     assert _bag(job(spark, d)) == want
 
@@ -102,7 +101,7 @@ def test_key_quality(spark, data_root, folder):
     want = Counter()
     for f in bf.data_files(d):
         try:
-            v = bf.json.loads(f["content"])
+            v = json.loads(f["content"])
         except ValueError:
             continue
         recs = [v] if isinstance(v, dict) else (v if isinstance(v, list) else None)
