@@ -20,7 +20,10 @@ from driftwood.session import reliable_checkpoint
 def ranged_partitions(df: DataFrame, order: list[Column], partitions: int | None = None):
     """Range-partition and sort ``df`` by ``order``; adds ``_pid`` and ``_mono`` (checkpointed)."""
     spark = df.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    # Numbered rows are file- or key-level metadata: a few tasks per core
+    # suffice, and the count still grows with the cluster.
+    n = partitions or min(int(spark.conf.get("spark.sql.shuffle.partitions")),
+                          4 * spark.sparkContext.defaultParallelism)
     keys = [f"_o{i}" for i in range(len(order))]
     keyed = df.select("*", *[o.alias(k) for o, k in zip(order, keys)])
     ranged = (
