@@ -310,3 +310,29 @@ def test_load_report_columns_and_log_length(spark, data_root, folder):
     got = sorted((r["file_seq"], r["batch_columns"], r["table_columns"], r["log_rows"])
                  for r in merge_jobs.per_file_load_report(spark, d).collect())
     assert got == want
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_employee_compensation_summary(spark, data_root, folder):
+    from driftwood.plans import analytics_jobs
+    from driftwood.plans.common import DEFAULT_LOAD_TS
+
+    d = f"{data_root}/{folder}"
+    table = bf.replay(d, DEFAULT_LOAD_TS.replace(tzinfo=None))
+    groups = {}
+    for t in table:
+        g = groups.setdefault((t[0], t[5]), {"base": None, "bonus": None, "benefits": None,
+                                             "other": None, "total": None, "n": 0})
+        g["n"] += 1
+        if t[6] is None:
+            continue
+        slot = {"Base": "base", "Bonus": "bonus", "Benefits": "benefits"}.get(t[4], "other")
+        g[slot] = (g[slot] or 0.0) + t[6]
+        g["total"] = (g["total"] or 0.0) + t[6]
+    want = Counter(
+        (k[0], k[1], *[None if g[s] is None else round(g[s], 6) for s in ("base", "bonus", "benefits", "other", "total")], g["n"])
+        for k, g in groups.items())
+    got = Counter(
+        (r["id"], r["currency"], *[None if r[s] is None else round(r[s], 6) for s in ("base", "bonus", "benefits", "other", "total")], r["components"])
+        for r in analytics_jobs.employee_compensation_summary(spark, d).collect())
+    assert got == want
