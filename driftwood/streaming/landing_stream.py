@@ -112,27 +112,28 @@ class LandingStreamIngest:
 
     # State -------------------------------------------------------------------
 
-    def _journal(self, kind: str) -> DataFrame | None:
-        journal = self.store.appended("journal")
+    def _journal(self, kind: str, exclude_run: str | None = None) -> DataFrame | None:
+        journal = self.store.appended("journal", exclude_run)
         if journal is None:
             return None
         return journal.where(F.col("kind") == kind).select(*JOURNAL_VIEWS[kind])
 
-    def schema_log(self) -> DataFrame:
+    def schema_log(self, exclude_run: str | None = None) -> DataFrame:
         """The version log: the base rows plus those logged by committed micro-batches."""
-        added = self._journal("log")
+        added = self._journal("log", exclude_run)
         return self.base_log if added is None else self.base_log.unionByName(added)
 
     def ledger(self) -> DataFrame:
         added = self._journal("ledger")
         return self.base_ledger if added is None else self.base_ledger.unionByName(added)
 
-    def _log_state(self, batch_id: int) -> dict:
+    def _log_state(self, batch_id: int, run: str) -> dict:
         # Micro-batches of one run are sequential: the newest logged version is
-        # read once from the warehouse, then carried on the driver.
+        # read once from the warehouse, then carried on the driver. A replayed
+        # micro-batch leaves out what its earlier try committed.
         state = self._cached
         if state is None or state["next"] != batch_id:
-            top, digest = latest_logged(self.schema_log())
+            top, digest = latest_logged(self.schema_log(exclude_run=run))
             state = {"log_id": top, "digest": digest}
         return state
 
@@ -173,7 +174,7 @@ class LandingStreamIngest:
             ).collect(),
             key=lambda r: (r["modification_time"], r["path"]),
         )
-        state = self._log_state(batch_id)
+        state = self._log_state(batch_id, run)
         good_meta = [r for r in meta if r["reason"] is None]
         # Files whose leaves clash still parse, and are versioned before the merge rejects them.
         versioned = [r for r in meta if r["reason"] in (None, REASON_LEAF_CLASH)]
