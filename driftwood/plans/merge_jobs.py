@@ -103,7 +103,7 @@ def replace_by_key(spark: SparkSession, tables_dir: str,
     hr = HrTables(spark, tables_dir)
     stored = hr.employees
     batch = pending_batch(hr, stored, load_ts)
-    kept = rows_not_in_batch(stored, batch.rows)
+    kept = rows_not_in_batch(stored, batch.rows, hot=hot_keys(batch.rows))
     return employee_view(align_union([kept, batch.table_rows()]))
 
 
@@ -111,7 +111,7 @@ def stored_rows_not_in_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stored rows whose key is null or not carried by the pending batch."""
     hr = HrTables(spark, tables_dir)
     batch = pending_batch(hr, hr.employees, DEFAULT_LOAD_TS)
-    return rows_not_in_batch(hr.employees, batch.rows)
+    return rows_not_in_batch(hr.employees, batch.rows, hot=hot_keys(batch.rows))
 
 
 def batch_distinct_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
