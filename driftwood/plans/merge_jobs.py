@@ -316,7 +316,10 @@ def per_file_load_report(spark: SparkSession, tables_dir: str,
     hr = HrTables(spark, tables_dir)
     stored = hr.employees
     batch = pending_batch(hr, stored, load_ts)
-    files = _numbered_files(batch)
+    # One range-partitioned pass numbers the files and flags version changes.
+    meta = batch.files.select(*FILE_KEY, "file_name", "leaves", "record_schema", ORDER)
+    files = assign_versions(meta, [F.col(ORDER)], hr.schema_log).withColumn(
+        "new_version", F.col("is_new").cast("long"))
     steps = _key_steps(stored, batch, files)
 
     per_file_rows = batch.rows.groupBy(*FILE_KEY).agg(F.count("*").alias("batch_rows"))
@@ -331,16 +334,10 @@ def per_file_load_report(spark: SparkSession, tables_dir: str,
         .where(~F.col("k").isin(list(stored_names)))
         .groupBy("file_seq").agg(F.count("*").alias("new_columns"))
     )
-    versions = assign_versions(
-        files.drop("file_seq").withColumn("file_name", F.col("file_name")),
-        [F.col(ORDER)], hr.schema_log, seq="_vseq",
-    ).select(*FILE_KEY, F.col("is_new").cast("long").alias("new_version"))
-
     base = (
         files.join(per_file_rows, FILE_KEY, "left")
         .join(per_file_keys, FILE_KEY, "left")
         .join(firsts, "file_seq", "left")
-        .join(versions, FILE_KEY, "left")
         .select(
             "file_seq", *FILE_KEY,
             F.coalesce("batch_rows", F.lit(0)).cast("long").alias("batch_rows"),
