@@ -4,12 +4,14 @@ from __future__ import annotations
 
 import os
 import re
+import struct
 
-import numpy as np
 from tokenizers import Tokenizer
 
 # Words whose ids a worker remembers; beyond it the memory starts afresh.
 MEMORY = 800_000
+# Characters from which on a word (or a text that can't be cut) is not remembered.
+LONG = 100
 
 
 def default_tokenizer() -> str:
@@ -29,11 +31,13 @@ class Encoder:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_file(path)
         special = [re.escape(t.content) for t in self.tokenizer.get_added_tokens_decoder().values()]
-        self.whole = re.compile("|".join(["  ", *special]))
+        self.whole = re.compile("|".join(["  ", "\0", *special]))
         self.known: dict[str, bytes] = {}
 
     def _words(self, text: str) -> list[str]:
-        return [text] if self.whole.search(text) else text.replace(" ", "\0 ").split("\0") if "\0" not in text else [text]
+        if self.whole.search(text):
+            return [text]
+        return text.replace(" ", "\0 ").split("\0")
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Each text's ids as little-endian unsigned 32-bit integers."""
@@ -42,8 +46,13 @@ class Encoder:
         words = [self._words(t) for t in texts]
         new = list({w for ws in words for w in ws if w not in self.known})
         for word, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            self.known[word] = np.array(found.ids, dtype="<u4").tobytes()
-        return [b"".join(map(self.known.__getitem__, ws)) for ws in words]
+            ids = found.ids
+            self.known[word] = struct.pack(f"<{len(ids)}I", *ids)
+        out = [b"".join(map(self.known.__getitem__, ws)) for ws in words]
+        for word in new:
+            if len(word) >= LONG:
+                del self.known[word]
+        return out
 
 
 _ENCODERS: dict[str, Encoder] = {}
