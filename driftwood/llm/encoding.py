@@ -2,16 +2,19 @@
 
 from __future__ import annotations
 
+import gc
 import os
 import re
 import struct
+from itertools import chain
 
 from tokenizers import Tokenizer
 
-# Words whose ids a worker remembers; beyond it the memory starts afresh.
-MEMORY = 800_000
+# Words met since the memory was last renewed; words of the period before stay known until then.
+MEMORY = 500_000
 # Characters from which on a word (or a text that can't be cut) is not remembered.
 LONG = 100
+BLANK_BY_BREAK = re.compile(r"\n(?:\s|(?<=\s\n))")
 
 
 def default_tokenizer() -> str:
@@ -22,8 +25,9 @@ def default_tokenizer() -> str:
 class Encoder:
     """Encodes texts with a byte-level BPE tokenizer file.
 
-    Such a tokenizer never merges across a single blank between two words, so a
-    text is cut there and words met before are looked up instead of encoded.
+    Such a tokenizer never merges across a single blank or line break between two
+    words, so a text is cut there and words met before are looked up instead of
+    encoded.
     Texts with runs of blanks or with a special token's string are encoded whole.
     """
 
@@ -33,18 +37,33 @@ class Encoder:
         special = [re.escape(t.content) for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.whole = re.compile("|".join(["  ", "\0", *special]))
         self.known: dict[str, bytes] = {}
+        self.before: dict[str, bytes] = {}
 
     def _words(self, text: str) -> list[str]:
         if self.whole.search(text):
             return [text]
-        return text.replace(" ", "\0 ").split("\0")
+        words = text.replace(" ", "\0 ")
+        if not BLANK_BY_BREAK.search(text):
+            words = words.replace("\n", "\0\n\0")
+        return words.split("\0")
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Each text's ids as little-endian unsigned 32-bit integers."""
+        # The lists below hold no cycles; collecting garbage among them takes a sixth of the time.
+        gc.disable()
+        try:
+            return self._encode(texts)
+        finally:
+            gc.enable()
+
+    def _encode(self, texts: list[str]) -> list[bytes]:
         if len(self.known) > MEMORY:
-            self.known = {}
+            self.known, self.before = {}, self.known
         words = [self._words(t) for t in texts]
-        new = list({w for ws in words for w in ws if w not in self.known})
+        new = set(chain.from_iterable(words)).difference(self.known)
+        again = new.intersection(self.before)
+        self.known.update((w, self.before[w]) for w in again)
+        new = list(new - again)
         for word, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
             ids = found.ids
             self.known[word] = struct.pack(f"<{len(ids)}I", *ids)
