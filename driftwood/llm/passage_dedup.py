@@ -55,17 +55,17 @@ def _sliding(values: np.ndarray, width: int, best: np.ufunc) -> np.ndarray:
 def selected_places(grams: np.ndarray, window: int) -> np.ndarray:
     """Places of the grams that are smallest in some window of ``window`` grams.
 
-    Equal smallest grams are all selected, but of a run of one repeated gram
-    only every ``window``-th.
+    Where one gram comes back within a window (words that repeat over and over),
+    only its first place in each ``window`` words is selected.
     """
     if len(grams) < window:
         return np.zeros(0, dtype=np.int64)
     lowest = np.pad(_sliding(grams, window, np.minimum), window - 1)
-    chosen = _sliding(lowest, window, np.maximum) == grams
-    changed = np.r_[True, grams[1:] != grams[:-1]]
-    places = np.arange(len(grams))
-    run = places - np.maximum.accumulate(np.where(changed, places, 0))
-    return np.flatnonzero(chosen & (run % window == 0))
+    at = np.flatnonzero(_sliding(lowest, window, np.maximum) == grams)
+    at = at[np.lexsort((at, grams[at]))]
+    opens = np.r_[True, (np.diff(at) >= window) | (grams[at[1:]] != grams[at[:-1]])]
+    step = (at - at[np.maximum.accumulate(np.where(opens, np.arange(len(at)), 0))]) // window
+    return np.sort(at[opens | np.r_[True, np.diff(step) != 0]])
 
 
 def _context(words: np.ndarray, at: np.ndarray, gram: int, reach: int) -> tuple[np.ndarray, np.ndarray]:
