@@ -58,7 +58,7 @@ class LineRuns:
         for run in (t for level in self.levels for t in level):
             fresh = fresh.join(self.spark.table(run).select("line"), "line", "left_anti")
         table = self._write(fresh)
-        repeated = lines.join(self.spark.read.parquet(self.paths[table]), ["line", "doc"], "left_anti")
+        repeated = lines.join(self.spark.read.schema("line binary, doc long").parquet(self.paths[table]), ["line", "doc"], "left_anti")
         self._push(table, 0)
         return repeated
 

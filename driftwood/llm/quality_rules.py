@@ -35,7 +35,7 @@ RULES = {
     "repeated_passages": "try_divide(n_repeat_words, n_words)",
 }
 # Shares of a stratum's documents above the candidate cutoffs, lenient to strict.
-SHARES = (0.001, 0.002, 0.005, 0.01, 0.02, 0.04, 0.07, 0.1, 0.15)
+SHARES = (0.001, 0.002, 0.005, 0.01, 0.02, 0.04, 0.07, 0.1, 0.15, 0.2, 0.3, 0.5)
 
 
 def repeat_words(words: list[bytes], window: int = WINDOW) -> int:
