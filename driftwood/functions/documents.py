@@ -32,8 +32,22 @@ STAGE_SCHEMA_VERSION = "schema_version"
 STAGE_PERSIST_DATA = "persist_data"
 
 
-def _closing_char(content: Column) -> Column:
-    return F.regexp_extract(content, r"(\S)\s*$", 1)
+# Stands after a file's text when it is parsed, to show that one value came before.
+END_MARK = "driftwood-end-of-file"
+
+
+def _only_value(content: Column) -> Column:
+    """The single JSON value of a text, or null if it holds none, several, or other text.
+
+    The parser accepts anything after a first value, so the text is parsed as
+    the first of two elements; the second is a mark only this function adds.
+    """
+    wrapped = F.try_parse_json(F.concat(F.lit("["), content, F.lit(f',"{END_MARK}"]')))
+    return F.transform(
+        F.array(F.try_variant_get(wrapped, "$", "array<variant>")),
+        lambda parts: F.when(
+            (F.size(parts) == 2) & (F.try_variant_get(F.get(parts, F.lit(1)), "$", "string") == END_MARK),
+            F.get(parts, F.lit(0))))[0]
 
 
 def parse_files(files: DataFrame, content: str = "content") -> DataFrame:
@@ -47,7 +61,7 @@ def parse_files(files: DataFrame, content: str = "content") -> DataFrame:
       ``failed_stage``.
     """
     c = F.col(content)
-    parsed = files.withColumn("doc", F.try_parse_json(c))
+    parsed = files.withColumn("doc", _only_value(c))
     parsed = parsed.withColumn("_root_schema", F.schema_of_variant("doc"))
     root_schema = F.col("_root_schema")
     parsed = parsed.withColumn(
@@ -57,15 +71,7 @@ def parse_files(files: DataFrame, content: str = "content") -> DataFrame:
         .when(root_schema.startswith("ARRAY<"), F.lit("array"))
         .otherwise(F.lit("scalar")),
     )
-    # try_parse_json accepts text after the first value; a file is one value,
-    # so the last non-blank character must close the root.
-    closes = _closing_char(c)
-    parsable = F.col("doc").isNotNull() & (
-        ((F.col("root_kind") == "object") & (closes == "}"))
-        | ((F.col("root_kind") == "array") & (closes == "]"))
-        | (F.col("root_kind") == "scalar")
-    )
-    parsed = parsed.withColumn("parsable", F.coalesce(parsable, F.lit(False)))
+    parsed = parsed.withColumn("parsable", F.col("doc").isNotNull())
     records = (
         F.when(F.col("root_kind") == "object", F.array(F.col("doc")))
         .when(F.col("root_kind") == "array",

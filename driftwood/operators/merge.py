@@ -9,9 +9,11 @@ files and runs as two shuffles:
 
 * a partial ``max(order)`` per key (map-side combined, so a hot key costs one
   row per task before the shuffle), and
-* a join back on the key. Keys holding a large share of the rows (a bounded
-  list, found from the top counts) are salted across several join partitions,
-  and adaptive execution can split any remaining skewed partition.
+* a semi join on the key and the source together, so the rows of one key that
+  many files deliver spread over as many partitions.
+
+Rows without a key take no part in either join, and adaptive execution splits
+the partitions of a key that fills the stored table.
 """
 
 from __future__ import annotations
@@ -22,59 +24,16 @@ from pyspark.sql import functions as F
 from driftwood.operators.align import align_union
 
 
-# A key with at least HOT_ROWS rows is more than one task should hold; up to
-# MAX_HOT such keys (the largest) are split across SPLITS join partitions.
-HOT_ROWS = 100_000
-MAX_HOT = 100
-SPLITS = 32
-
-
-def hot_keys(rows: DataFrame, key: str = "id", min_rows: int = HOT_ROWS,
-             limit: int = MAX_HOT) -> list:
-    """The largest keys with at least ``min_rows`` rows, at most ``limit`` of them.
-
-    Counting is a partial aggregation, and only the top ``limit`` counts reach
-    the driver, so the list is bounded whatever the data size.
-    """
-    top = (
-        rows.where(F.col(key).isNotNull()).groupBy(key).count()
-        .where(F.col("count") >= min_rows)
-        .orderBy(F.desc("count")).limit(limit).collect()
-    )
-    return [r[key] for r in top]
-
-
-def _salted(df: DataFrame, key: str, hot: list, splits: int) -> DataFrame:
-    """Spread the rows of hot keys over ``splits`` salts (by a hash of the row); others get 0."""
-    row_hash = F.xxhash64(*[F.col(f"`{c}`") for c in df.columns])
-    return df.withColumn(
-        "_salt", F.when(F.col(key).isin(hot), F.pmod(row_hash, F.lit(splits))).otherwise(F.lit(0)))
-
-
-def _fanned(df: DataFrame, key: str, hot: list, splits: int) -> DataFrame:
-    """Repeat each hot key's row once per salt so salted rows still find it."""
-    salts = F.when(F.col(key).isin(hot), F.sequence(F.lit(0), F.lit(splits - 1))).otherwise(F.array(F.lit(0)))
-    return df.withColumn("_salt", F.explode(salts))
-
-
 def batch_keys(batch: DataFrame, key: str = "id") -> DataFrame:
     """Distinct non-null keys of a batch."""
     return batch.select(key).where(F.col(key).isNotNull()).distinct()
 
 
-def rows_not_in_batch(stored: DataFrame, batch: DataFrame, key: str = "id",
-                      hot: list | None = None, splits: int = SPLITS) -> DataFrame:
-    """Stored rows whose key is null or absent from the batch (a left anti join), columns as stored.
-
-    ``hot`` keys are split across ``splits`` partitions of the join.
-    """
-    keys = batch_keys(batch, key)
-    if hot:
-        out = _salted(stored, key, hot, splits).join(
-            _fanned(keys, key, hot, splits), [key, "_salt"], "left_anti")
-    else:
-        out = stored.join(keys, key, "left_anti")
-    return out.select(*[F.col(f"`{c}`") for c in stored.columns])
+def rows_not_in_batch(stored: DataFrame, batch: DataFrame, key: str = "id") -> DataFrame:
+    """Stored rows whose key is null or absent from the batch (a left anti join), columns as stored."""
+    columns = [F.col(f"`{c}`") for c in stored.columns]
+    absent = stored.where(F.col(key).isNotNull()).join(batch_keys(batch, key), key, "left_anti")
+    return absent.select(*columns).union(stored.where(F.col(key).isNull()).select(*columns))
 
 
 def replace_by_key(stored: DataFrame, batch: DataFrame, key: str = "id") -> DataFrame:
@@ -82,25 +41,14 @@ def replace_by_key(stored: DataFrame, batch: DataFrame, key: str = "id") -> Data
     return align_union([rows_not_in_batch(stored, batch, key), batch])
 
 
-def last_source_wins(rows: DataFrame, order: str | Column, key: str = "id",
-                     hot: list | None = None, splits: int = SPLITS) -> DataFrame:
+def last_source_wins(rows: DataFrame, order: str | Column, key: str = "id") -> DataFrame:
     """Keep, per non-null key, only the rows whose ``order`` is the key's maximum.
 
     ``order`` is any orderable column (a struct of sort keys works); rows with a
-    null key are all kept. ``hot`` keys are split across ``splits`` partitions
-    of the join back.
+    null key are all kept.
     """
-    o = F.col(order) if isinstance(order, str) else order
-    tagged = rows.withColumn("_src", o)
-    last = (
-        tagged.where(F.col(key).isNotNull())
-        .groupBy(key)
-        .agg(F.max("_src").alias("_last"))
-    )
-    if hot:
-        joined = _salted(tagged, key, hot, splits).join(
-            _fanned(last, key, hot, splits), [key, "_salt"], "left")
-    else:
-        joined = tagged.join(last, key, "left")
-    kept = joined.where(F.col(key).isNull() | (F.col("_src") == F.col("_last")))
-    return kept.drop("_src", "_last", "_salt")
+    tagged = rows.withColumn("_src", F.col(order) if isinstance(order, str) else order)
+    keyed = tagged.where(F.col(key).isNotNull())
+    last = keyed.groupBy(key).agg(F.max("_src").alias("_src"))
+    winners = keyed.join(last, [key, "_src"], "left_semi").select(*[F.col(f"`{c}`") for c in tagged.columns])
+    return winners.union(tagged.where(F.col(key).isNull())).drop("_src")

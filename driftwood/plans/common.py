@@ -149,5 +149,5 @@ def employee_view(table: DataFrame) -> DataFrame:
     cols = []
     for name, typ in EMPLOYEE_VIEW:
         src = have.get(name.lower())
-        cols.append((F.col(f"`{src}`") if src else F.lit(None)).cast(typ).alias(name))
+        cols.append((F.col(f"`{src}`") if src else F.lit(None)).try_cast(typ).alias(name))
     return table.select(*cols)

@@ -20,7 +20,7 @@ the same rows twice equals doing it once.
 from __future__ import annotations
 
 import uuid
-from datetime import datetime
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -70,25 +70,27 @@ class IngestJob:
     """A batch ingest of a landing listing into a warehouse.
 
     ``hr`` supplies the feed's tables: the landing listing, and the ledger,
-    employee table and version log the warehouse starts from.
+    employee table and version log the warehouse starts from. A run that stopped
+    is taken up by the next one, with its load time (by default the current
+    second); a finished run is never repeated.
     """
 
     def __init__(self, spark: SparkSession, hr: HrTables, store: Warehouse,
-                 load_ts: datetime = DEFAULT_LOAD_TS, ignore_ledger: bool = False,
+                 load_ts: datetime | None = None, ignore_ledger: bool = False,
                  start_empty: bool = False):
         self.spark = spark
         self.hr = hr
         self.store = store
-        self.load_ts = load_ts
+        self.load_ts = load_ts or datetime.now(timezone.utc).replace(microsecond=0)
         self.ignore_ledger = ignore_ledger
         self.start_empty = start_empty
-        self.run_id = "run" + load_ts.strftime("%Y%m%dT%H%M%S")
+        self.run_id: str | None = None
 
     # State ------------------------------------------------------------------
 
     def ledger(self) -> DataFrame:
         base = None if self.start_empty else self.hr.ledger.select(*LEDGER_COLUMNS)
-        current = self.store.current("ledger", base)
+        current = self.store.current("ledger", base, exclude_run=self.run_id)
         if current is None:
             return self.spark.createDataFrame(
                 [], "path string, modification_time timestamp, length bigint, processed_at timestamp")
@@ -133,6 +135,7 @@ class IngestJob:
 
     def run(self, first_only: bool = False, stop_after: str | None = None) -> DataFrame:
         """Run the ingest; returns the published employee table."""
+        self.run_id, self.load_ts = self.store.begin_run(self.load_ts)
         listing = self.pending(first_only)
         files = parsed(listing)
         rejected = files.where(F.col("reason").isNotNull()).select(
@@ -143,7 +146,8 @@ class IngestJob:
         # The schema step runs before the merge, so a file whose leaves clash
         # is still versioned; only files that do not parse as objects are not.
         # A single scheduled run changes nothing for a rejected file.
-        self.log_versions(good if first_only else parsable(files))
+        # A rejected file stays pending; its schema is logged by the first run only.
+        self.log_versions(good if first_only else self.not_rejected_before(parsable(files)))
         if stop_after == STOP_AFTER_SCHEMA_LOG:
             raise IngestInterrupted(stop_after)
 
@@ -163,10 +167,17 @@ class IngestJob:
         self.archive(good, listing)
         self.store.append("status", status_events(files), f"{self.run_id}-{uuid.uuid4().hex[:8]}")
         files.unpersist()
+        self.store.finish_run(self.run_id, self.load_ts)
         if table is None:
             return employee_view(self.spark.createDataFrame([], "id string"))
         return employee_view(table)
 
+    def not_rejected_before(self, files: DataFrame) -> DataFrame:
+        rejected = self.store.appended("quarantine", exclude_run=self.run_id)
+        if rejected is None:
+            return files
+        return files.join(rejected.select("path", "modification_time"), ["path", "modification_time"], "left_anti")
+
     def without_own_rows(self, table: DataFrame | None, good: DataFrame) -> DataFrame | None:
         """Drop rows an earlier attempt of this run already published.
 
@@ -193,9 +204,11 @@ class IngestJob:
 
     def run_archive_only(self) -> DataFrame:
         """Record and archive every loadable pending file without merging it."""
+        self.run_id, self.load_ts = self.store.begin_run(self.load_ts)
         listing = self.pending()
         good = valid(parsed(listing))
         self.archive(good, listing)
+        self.store.finish_run(self.run_id, self.load_ts)
         out = self.store.appended("ledger").select("path", "modification_time")
         return archive_rows(good, self.load_ts).join(out, ["path", "modification_time"], "left_semi")
 
@@ -253,17 +266,18 @@ def persist_file_job(spark: SparkSession, tables_dir: str, path: str | None = No
     Without a path, the first loadable pending file in file order is taken.
     """
     hr = HrTables(spark, tables_dir)
-    files = parsed(hr.data_files())
     if path is not None:
-        chosen = files.where(F.col("path") == path)
+        wanted = hr.data_files().where(F.col("path") == path)
         if modification_time is not None:
-            chosen = chosen.where(F.col("modification_time") == ts_literal(modification_time))
+            wanted = wanted.where(F.col("modification_time") == ts_literal(modification_time))
+        chosen = parsed(wanted)
+        if chosen.isEmpty():
+            raise ValueError(f"there is no landing file {path}")
         bad = chosen.where(F.col("reason").isNotNull()).select("reason").limit(1).collect()
         if bad:
             raise ValueError(f"{path} cannot be loaded: {bad[0]['reason']}")
     else:
-        pending = valid(files).join(hr.ledger.select("path", "modification_time"),
-                                    ["path", "modification_time"], "left_anti")
+        pending = valid(parsed(hr.pending_files()))
         first = pending.select(F.min(landing_src.file_order()).alias("o"))
         chosen = pending.join(first, landing_src.file_order() == F.col("o"), "left_semi")
     store = Warehouse.fresh(spark, "persist")

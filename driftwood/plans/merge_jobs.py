@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from driftwood.functions import paths
 from driftwood.operators.align import align_union
-from driftwood.operators.merge import batch_keys, hot_keys, last_source_wins, rows_not_in_batch
+from driftwood.operators.merge import batch_keys, last_source_wins, rows_not_in_batch
 from driftwood.operators.sequence import number_rows, previous_in_order, running_sum
 from driftwood.operators.versions import assign_versions
 from driftwood.plans.common import (
@@ -71,16 +71,11 @@ def with_key(rows: DataFrame, key: str = "id") -> DataFrame:
 
 
 def merged_table(stored: DataFrame | None, batch: Batch, key: str = "id") -> DataFrame:
-    """The stored table after merging the batch's files in order (or a new table).
-
-    Keys that hold a large share of the batch (placeholder ids) are split
-    across several partitions in both joins on the key.
-    """
-    hot = hot_keys(batch.rows, key)
-    winners = Batch(batch.files, last_source_wins(batch.rows, ORDER, key, hot=hot)).table_rows()
+    """The stored table after merging the batch's files in order (or a new table)."""
+    winners = Batch(batch.files, last_source_wins(batch.rows, ORDER, key)).table_rows()
     if stored is None:
         return align_union([winners])
-    kept = rows_not_in_batch(stored, batch.rows, key, hot=hot)
+    kept = rows_not_in_batch(stored, batch.rows, key)
     return align_union([kept, winners])
 
 
@@ -92,7 +87,7 @@ def align_union_job(spark: SparkSession, tables_dir: str,
     batch = pending_batch(hr, stored, load_ts)
     both = align_union([stored, batch.table_rows()])
     return both.select(
-        "id", "file_name", "email", F.col("value").cast("double"),
+        "id", "file_name", "email", F.col("value").try_cast("double"),
         F.col("teamSize").cast("string"), "satisfactionScoe", "satisfactionScore",
     )
 
@@ -103,7 +98,7 @@ def replace_by_key(spark: SparkSession, tables_dir: str,
     hr = HrTables(spark, tables_dir)
     stored = hr.employees
     batch = pending_batch(hr, stored, load_ts)
-    kept = rows_not_in_batch(stored, batch.rows, hot=hot_keys(batch.rows))
+    kept = rows_not_in_batch(stored, batch.rows)
     return employee_view(align_union([kept, batch.table_rows()]))
 
 
@@ -111,7 +106,7 @@ def stored_rows_not_in_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stored rows whose key is null or not carried by the pending batch."""
     hr = HrTables(spark, tables_dir)
     batch = pending_batch(hr, hr.employees, DEFAULT_LOAD_TS)
-    return rows_not_in_batch(hr.employees, batch.rows, hot=hot_keys(batch.rows))
+    return rows_not_in_batch(hr.employees, batch.rows)
 
 
 def batch_distinct_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -125,7 +120,7 @@ def last_file_wins(spark: SparkSession, tables_dir: str,
     """Per key, the rows of the last pending file carrying it; null keys all kept."""
     hr = HrTables(spark, tables_dir)
     batch = pending_batch(hr, hr.employees, load_ts)
-    winners = last_source_wins(batch.rows, ORDER, hot=hot_keys(batch.rows))
+    winners = last_source_wins(batch.rows, ORDER)
     return employee_view(Batch(batch.files, winners).table_rows())
 
 
@@ -154,7 +149,7 @@ def date_guarded_merge(stored: DataFrame, sourced_rows: DataFrame) -> DataFrame:
         F.lit(None).cast("string").alias("p"), F.lit(None).cast("timestamp").alias("t"),
     ))
     everything = align_union([stored_src, sourced_rows])
-    return last_source_wins(everything, "_src", hot=hot_keys(sourced_rows)).drop("_src")
+    return last_source_wins(everything, "_src").drop("_src")
 
 
 def late_file_conflicts(spark: SparkSession, tables_dir: str,
@@ -299,7 +294,7 @@ def landing_vs_table_reconcile(spark: SparkSession, tables_dir: str,
     """Per valid pending file: flat rows loaded, and how many survive the later files."""
     hr = HrTables(spark, tables_dir)
     batch = pending_batch(hr, hr.employees, load_ts)
-    survivors = last_source_wins(batch.rows, ORDER, hot=hot_keys(batch.rows)).groupBy(*FILE_KEY).agg(
+    survivors = last_source_wins(batch.rows, ORDER).groupBy(*FILE_KEY).agg(
         F.count("*").alias("rows_surviving"))
     loaded = batch.rows.groupBy(*FILE_KEY).agg(F.count("*").alias("rows_loaded"))
     every = batch.files.select(*FILE_KEY)

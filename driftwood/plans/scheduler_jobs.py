@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from driftwood.functions import paths
 from driftwood.plans.common import HrTables
+from driftwood.sources.warehouse import Warehouse
 
 # Task ids of one run, in execution order.
 TASK_ORDER = ["wait_for_file", "pick_file", "schema_version", "persist_data", "archive_file"]
@@ -64,8 +65,10 @@ def status_messages(task_runs: DataFrame) -> DataFrame:
 
 
 def run_status_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Status messages the ingest sends, derived from task outcomes."""
-    return status_messages(HrTables(spark, tables_dir).task_runs)
+    """Status messages the ingest sends, derived from task outcomes and appended to the status table."""
+    store = Warehouse.fresh(spark, "status")
+    store.append("status", status_messages(HrTables(spark, tables_dir).task_runs), "messages")
+    return store.appended("status")
 
 
 def failed_run_summary(spark: SparkSession, tables_dir: str) -> DataFrame:

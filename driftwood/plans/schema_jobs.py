@@ -19,6 +19,7 @@ from driftwood.operators.sequence import number_rows, previous_in_order, running
 from driftwood.operators.versions import assign_versions, new_log_rows
 from driftwood.plans.common import DEFAULT_LOAD_TS, HrTables, parsable, parsed, valid
 from driftwood.sources import landing as landing_src
+from driftwood.sources.warehouse import Warehouse
 
 LOG_COLUMNS = ["id", "schema", "version", "file_name", "load_timestamp"]
 
@@ -83,7 +84,9 @@ def schema_version_job(spark: SparkSession, tables_dir: str,
     """The version log after appending a row for each pending file that changes schema."""
     hr = HrTables(spark, tables_dir)
     added = new_log_rows(versioned_pending(hr), load_ts)
-    return hr.schema_log.select(*LOG_COLUMNS).unionByName(added)
+    store = Warehouse.fresh(spark, "schema-log")
+    store.append("schema_log", added, "versions")
+    return store.current("schema_log", hr.schema_log.select(*LOG_COLUMNS))
 
 
 def schema_drift_between_files(spark: SparkSession, tables_dir: str) -> DataFrame:

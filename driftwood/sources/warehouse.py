@@ -3,9 +3,8 @@
 Two kinds of table:
 
 * **replaced** tables (the employee table, a compacted ledger): a new version
-  is first written to a staging folder, then published from that staged copy.
-  A table is never overwritten from its own lazy scan, and a run that fails
-  after staging leaves the published table as it was.
+  is written once, to a folder of its own, and then published by a small record
+  that names it. A run that fails before that leaves the table as it was.
 * **appended** tables (version log, ledger, status events, quarantine): rows
   are written into a ``run=<id>`` partition. Writing the same run again
   replaces only that partition, so a replayed run or micro-batch never leaves
@@ -17,6 +16,10 @@ current contents are those base rows plus what runs here added.
 
 from __future__ import annotations
 
+import time
+import uuid
+from datetime import datetime, timezone
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
@@ -42,30 +45,66 @@ class Warehouse:
     def _read(self, path: str) -> DataFrame | None:
         try:
             return self.spark.read.parquet(path)
-        except AnalysisException:
+        except AnalysisException as error:
+            # Anything but a missing folder is a damaged table, not an absent one.
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
             return None
 
     # Replaced tables -------------------------------------------------------
 
     def published(self, name: str) -> DataFrame | None:
         """The published version of a replaced table, or None."""
-        return self._read(self.path(name))
+        versions = self._read(f"{self.root}/_published/{name}")
+        if versions is None:
+            return None
+        return self.spark.read.parquet(versions.orderBy(F.desc("published_at")).first()["path"])
 
-    def stage(self, name: str, df: DataFrame, run_id: str) -> DataFrame:
-        """Write ``df`` to this run's staging folder and return the staged copy."""
-        staged = f"{self.root}/_staging/{name}/{run_id}"
-        df.write.mode("overwrite").parquet(staged)
-        return self.spark.read.parquet(staged)
+    def stage(self, name: str, df: DataFrame, run_id: str) -> str:
+        """Write ``df`` as a new version of the table and return its folder; readers don't see it yet."""
+        staged = f"{self.path(name)}/{run_id}-{uuid.uuid4().hex[:8]}"
+        df.write.parquet(staged)
+        return staged
 
-    def publish(self, name: str, staged: DataFrame) -> DataFrame:
-        """Publish a staged copy as the table's current version."""
-        staged.write.mode("overwrite").parquet(self.path(name))
-        return self.spark.read.parquet(self.path(name))
+    def publish(self, name: str, staged: str) -> DataFrame:
+        """Make a staged version the current one by adding a small record that names it.
+
+        The version before stays whole, so a publish that stops half-way leaves
+        the table as it was.
+        """
+        record = self.spark.range(1).select(F.lit(staged).alias("path"), F.lit(time.time_ns()).alias("published_at"))
+        record.coalesce(1).write.mode("append").parquet(f"{self.root}/_published/{name}")
+        return self.spark.read.parquet(staged)
 
     def replace(self, name: str, df: DataFrame, run_id: str = "current") -> DataFrame:
         """Stage, then publish."""
         return self.publish(name, self.stage(name, df, run_id))
 
+    # Runs --------------------------------------------------------------------
+
+    def begin_run(self, load_ts: datetime) -> tuple[str, datetime]:
+        """Id and load time of the run to work on: one that never finished, or else a new one."""
+        runs = self.appended("runs")
+        if runs is not None:
+            unfinished = runs.groupBy("run_id").agg(
+                F.min("load_timestamp").alias("load_timestamp"), F.bool_or("finished").alias("finished"),
+            ).where("NOT finished").select("run_id", F.unix_seconds("load_timestamp").alias("at")).first()
+            if unfinished:
+                return unfinished["run_id"], datetime.fromtimestamp(unfinished["at"], timezone.utc)
+        run_id = f"run-{uuid.uuid4().hex[:12]}"
+        self._note_run(run_id, load_ts, finished=False)
+        return run_id, load_ts
+
+    def finish_run(self, run_id: str, load_ts: datetime) -> None:
+        self._note_run(run_id, load_ts, finished=True)
+
+    def _note_run(self, run_id: str, load_ts: datetime, finished: bool) -> None:
+        at = load_ts if load_ts.tzinfo else load_ts.replace(tzinfo=timezone.utc)
+        row = self.spark.range(1).select(
+            F.lit(run_id).alias("run_id"), F.lit(at).cast("timestamp").alias("load_timestamp"),
+            F.lit(finished).alias("finished"))
+        self.append("runs", row, f"{run_id}-{'finished' if finished else 'begun'}")
+
     # Appended tables -------------------------------------------------------
 
     def appended(self, name: str, exclude_run: str | None = None) -> DataFrame | None:

@@ -174,7 +174,8 @@ class LandingStreamIngest:
             ).collect(),
             key=lambda r: (r["modification_time"], r["path"]),
         )
-        state = self._log_state(batch_id, run)
+        # A copy: the next batch starts from this one only once its journal is written.
+        state = dict(self._log_state(batch_id, run))
         good_meta = [r for r in meta if r["reason"] is None]
         # Files whose leaves clash still parse, and are versioned before the merge rejects them.
         versioned = [r for r in meta if r["reason"] in (None, REASON_LEAF_CLASH)]

@@ -163,18 +163,47 @@ def test_versions_open_on_every_change(spark):
     assert [r["is_new"] for r in v] == [True, False, True, True]
 
 
-def test_salting_hot_keys_changes_no_result(spark):
-    from driftwood.operators.merge import hot_keys, rows_not_in_batch
+def test_one_dominant_key_and_many_rows_without_a_key(spark):
+    from driftwood.operators.merge import rows_not_in_batch
 
     rows = spark.createDataFrame(
-        [("hot", i % 3, f"v{i}") for i in range(60)] + [("cold", 1, "c"), (None, 5, "n")],
+        [("hot", i % 3, f"v{i}") for i in range(60)] + [("cold", 1, "c")] + [(None, 5, "n")] * 30,
         "id string, seq int, v string")
-    plain = sorted(map(tuple, last_source_wins(rows, "seq").collect()), key=repr)
-    salted = sorted(map(tuple, last_source_wins(rows, "seq", hot=["hot"], splits=4).collect()), key=repr)
-    assert plain == salted and len(plain) == 22
-    stored = spark.createDataFrame([("hot", 1), ("cold", 2), ("other", 3), (None, 4)], "id string, x int")
-    batch = rows.where("id <> 'cold'")
-    assert sorted(map(tuple, rows_not_in_batch(stored, batch, hot=["hot"], splits=4).collect()), key=repr) == \
-        sorted(map(tuple, rows_not_in_batch(stored, batch).collect()), key=repr)
-    assert hot_keys(rows, min_rows=50) == ["hot"]
-    assert hot_keys(rows) == []
+    last = sorted(map(tuple, last_source_wins(rows, "seq").collect()), key=repr)
+    expected = [("hot", 2, f"v{i}") for i in range(2, 60, 3)] + [("cold", 1, "c")] + [(None, 5, "n")] * 30
+    assert last == sorted(expected, key=repr)
+    stored = spark.createDataFrame([("hot", 1), ("cold", 2), ("other", 3), (None, 4), (None, 4)], "id string, x int")
+    kept = rows_not_in_batch(stored, rows.where("id <> 'cold'")).collect()
+    assert sorted(map(tuple, kept), key=repr) == sorted([("cold", 2), ("other", 3), (None, 4), (None, 4)], key=repr)
+
+
+def test_a_file_is_exactly_one_json_value(spark):
+    good = {"a": '{"x": 1}', "b": ' [{"x": 1}, {"x": 2}]\n', "c": "[]"}
+    bad = {"d": '{"x": 1}\n{"x": 2}', "e": '{"x": 1} tail', "f": '{"x": 1},{"x": 2}', "g": "", "h": '{"x": 1}]', "i": "{",
+           "j": '{"x": 1}],["y"', "k": "  "}
+    scalar = {"l": "12", "m": "null", "n": '"text"'}
+    files = {f"/n/u/20250101_{k}_employees_details.json": v for k, v in (good | bad | scalar).items()}
+    reasons = {r["path"].split("_")[1]: r["reason"] for r in parsed(spark, files).collect()}
+    assert reasons == dict.fromkeys(good) | dict.fromkeys(bad, "unparsable") | dict.fromkeys(scalar, "not_object")
+
+
+def test_a_second_run_leaves_every_table_as_it_was(spark, sf001):
+    from driftwood.plans.common import HrTables
+    from driftwood.plans.ingest_jobs import STOP_AFTER_PUBLISH, IngestInterrupted, IngestJob
+    from driftwood.sources.warehouse import Warehouse
+
+    store = Warehouse.fresh(spark, "twice")
+    hr = HrTables(spark, sf001)
+    with pytest.raises(IngestInterrupted):
+        IngestJob(spark, hr, store).run(stop_after=STOP_AFTER_PUBLISH)
+
+    def state():
+        tables = {name: store.appended(name) for name in ("ledger", "schema_log", "archive")}
+        tables["employees"] = store.published("employees")
+        return {name: (t.count(), t.agg(F.bit_xor(F.xxhash64(*t.columns))).first()[0]) for name, t in tables.items()}
+
+    IngestJob(spark, hr, store).run()
+    once = state()
+    assert once["ledger"][0] and once["schema_log"][0]
+    IngestJob(spark, hr, store).run()
+    assert state() == once
