@@ -61,9 +61,9 @@ class Encoder:
             self.known, self.before = {}, self.known
         words = [self._words(t) for t in texts]
         new = set(chain.from_iterable(words)).difference(self.known)
-        again = new.intersection(self.before)
-        self.known.update((w, self.before[w]) for w in again)
-        new = list(new - again)
+        again = {w: self.before[w] for w in new if w in self.before}
+        self.known.update(again)
+        new = list(new.difference(again))
         for word, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
             ids = found.ids
             self.known[word] = struct.pack(f"<{len(ids)}I", *ids)
