@@ -17,6 +17,10 @@ Naming:
             differ only in case are one column.
   ``path``  names joined from the root with ``_`` (``attributes_position``).
 
+A document's field named like a column that every flat row has anyway (a carried
+column, a position or the load time) is marked by a prefix until those columns
+are gone; see :func:`with_own_names`.
+
 Arrays that are null, absent or empty drop the record by default, as an
 explode does; ``keep_empty=True`` keeps it as one row with null element fields.
 """
@@ -32,6 +36,24 @@ from driftwood.functions.documents import json_path
 from driftwood.functions.schema_text import ARRAY_STEP, path_of
 
 
+# Marks a document's field whose name a column of the file or the load already has.
+FIELD = "field:"
+INDEX = "idx_"
+
+
+def flat_name(name: str, carry: list[str]) -> str:
+    """The column that holds a document's field next to the carried columns."""
+    taken = {c.lower() for c in carry} | {"record_index", "load_timestamp"}
+    return FIELD + name if name.lower() in taken or name.lower().startswith(INDEX) else name
+
+
+def with_own_names(rows: DataFrame) -> DataFrame:
+    """Give marked fields their own names back, or ``document_<name>`` where that name is still taken."""
+    taken = {c.lower() for c in rows.columns}
+    marked = {c: c.removeprefix(FIELD) for c in rows.columns if c.startswith(FIELD)}
+    return rows.withColumnsRenamed({c: f"document_{n}" if n.lower() in taken else n for c, n in marked.items()})
+
+
 @dataclass(frozen=True)
 class Leaf:
     path: str
@@ -74,16 +96,6 @@ class Layout:
         leaves = [Leaf(p, e["name"], e["keys"], frozenset(e["types"])) for p, e in sorted(by_path.items())]
         return Layout(leaves)
 
-    @staticmethod
-    def from_leaves(leaf_lists) -> "Layout":
-        """Layout of leaves already collected (a few files' worth)."""
-        by_path: dict[str, dict] = {}
-        for leaves in leaf_lists:
-            for r in leaves or []:
-                e = by_path.setdefault(r["path"], {"name": r["name"], "keys": tuple(r["keys"]), "types": set()})
-                e["types"].add(r["type"])
-        return Layout([Leaf(p, e["name"], e["keys"], frozenset(e["types"])) for p, e in sorted(by_path.items())])
-
     def arrays(self) -> list[tuple[str, tuple[str, ...]]]:
         """(array path, keys of the array field) for every array, parents first."""
         found: dict[str, tuple[str, ...]] = {}
@@ -124,7 +136,7 @@ def resolve_type(types) -> str:
 
 def index_column(array_path: str) -> str:
     """Name of the 0-based element position column of an exploded array."""
-    return "idx_" + array_path.replace(ARRAY_STEP, "").replace(".", "_")
+    return INDEX + array_path.replace(ARRAY_STEP, "").replace(".", "_")
 
 
 def _extract(ctx: Column, rel: tuple[str, ...], target: str, file_type: Column) -> Column:
@@ -200,5 +212,5 @@ def flatten(
                 _extract(ctx, rel, target, F.try_element_at("_types", F.lit(leaf.path))),
             ))
         value = parts[0] if len(parts) == 1 else F.coalesce(*parts)
-        out_cols.append(value.cast(target).alias(name))
+        out_cols.append(value.cast(target).alias(flat_name(name, carry)))
     return rows.select(*out_cols)

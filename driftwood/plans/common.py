@@ -68,7 +68,7 @@ class HrTables:
         return self.table("hr_task_runs")
 
     def data_files(self) -> DataFrame:
-        return landing_src.data_files(self.landing)
+        return landing_src.data_files(spread(self.landing))
 
     def pending_files(self, ledger: DataFrame | None = None) -> DataFrame:
         return landing_src.pending(self.data_files(), self.ledger if ledger is None else ledger)
@@ -81,22 +81,23 @@ def ts_literal(ts: datetime) -> Column:
     return F.lit(ts).cast("timestamp")
 
 
-def spread(files: DataFrame, per_core: int = 2) -> DataFrame:
-    """Give a small listing at least a few partitions per core before heavy parsing.
+def spread(landing: DataFrame, per_core: int = 2) -> DataFrame:
+    """Give a stored listing at least a few partitions per core before heavy parsing.
 
     A listing with file contents can be one small Parquet split that would be
     parsed by one task; a large one already has many splits and is left alone,
-    so big inputs are never shuffled for this.
+    so big inputs are never shuffled for this. ``landing`` is a plain table scan,
+    whose splits are known without running a job.
     """
-    target = files.sparkSession.sparkContext.defaultParallelism * per_core
-    if files.rdd.getNumPartitions() < target:
-        return files.repartition(target)
-    return files
+    target = landing.sparkSession.sparkContext.defaultParallelism * per_core
+    if landing.rdd.getNumPartitions() < target:
+        return landing.repartition(target)
+    return landing
 
 
 def parsed(files: DataFrame) -> DataFrame:
     """Parse files once and keep the result for the several passes a job makes."""
-    return parse_files(spread(files)).persist()
+    return parse_files(files).persist()
 
 
 def valid(parsed_files: DataFrame) -> DataFrame:

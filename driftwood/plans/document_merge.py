@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from driftwood.functions.documents import parse_files
+from driftwood.operators.flatten import with_own_names
 from driftwood.operators.merge import last_source_wins
 from driftwood.plans.common import flat_rows
 from driftwood.plans.merge_jobs import with_key
@@ -34,4 +35,4 @@ def merge_documents(listing: DataFrame, order: Column | None = None, key: str =
     keep = ["path", "file_name", ORDER] + (carry or [])
     rows = with_key(flat_rows(good, carry=keep), key)
     winners = last_source_wins(rows, ORDER, key)
-    return winners.drop(ORDER)
+    return with_own_names(winners.drop(ORDER))

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from driftwood.functions import paths
 from driftwood.operators.align import align_union
+from driftwood.operators.flatten import INDEX, with_own_names
 from driftwood.operators.merge import batch_keys, last_source_wins, rows_not_in_batch
 from driftwood.operators.sequence import number_rows, previous_in_order, running_sum
 from driftwood.operators.versions import assign_versions
@@ -41,8 +42,8 @@ class Batch:
     def table_rows(self) -> DataFrame:
         """Flat rows as they enter the table: flat columns plus lineage."""
         drop = ["path", "modification_time", "length", "file_date", "record_index", ORDER]
-        drop += [c for c in self.rows.columns if c.startswith("idx_")]
-        return self.rows.drop(*drop)
+        drop += [c for c in self.rows.columns if c.startswith(INDEX)]
+        return with_own_names(self.rows.drop(*drop))
 
 
 def pending_batch(hr: HrTables, stored: DataFrame | None, load_ts: datetime,

@@ -39,10 +39,13 @@ def pending(files: DataFrame, ledger: DataFrame) -> DataFrame:
     """Copies whose (path, modification_time) the ledger does not hold.
 
     A left anti join: ledger duplicates change nothing, and the planner is free
-    to broadcast whichever side is small at run time.
+    to broadcast whichever side is small at run time. File contents stay out of
+    it; only those of pending copies are read further.
     """
     consumed = ledger.select(*COPY_KEY)
-    return files.join(consumed, COPY_KEY, "left_anti")
+    if "content" not in files.columns:
+        return files.join(consumed, COPY_KEY, "left_anti")
+    return files.join(files.select(*COPY_KEY).join(consumed, COPY_KEY, "left_anti"), COPY_KEY, "left_semi")
 
 
 def file_order(name: str = "file_name") -> F.Column:
