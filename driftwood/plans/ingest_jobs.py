@@ -9,7 +9,7 @@ One :class:`IngestJob` run takes pending landing files and
    first, then published from the staged copy;
 4. appends the loaded files to the ledger (last, so a failed run leaves them
    pending) and archives their content under the archive path;
-5. appends one status event per file.
+5. appends one status event per file and stage.
 
 Every append is keyed by the run id, which derives from the load time, so a
 rerun after a failure at any stage replaces the earlier attempt's rows instead
@@ -26,6 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from driftwood.functions import paths
+from driftwood.functions.documents import STAGE_PERSIST_DATA, STAGE_SCHEMA_VERSION
 from driftwood.operators.versions import assign_versions, new_log_rows
 from driftwood.plans.common import (
     DEFAULT_LOAD_TS, HrTables, employee_view, parsable, parsed, ts_literal, valid,
@@ -66,6 +67,23 @@ def status_events(parsed_files: DataFrame) -> DataFrame:
     )
 
 
+def stage_events(parsed_files: DataFrame) -> DataFrame:
+    """One event per file and stage it reached: the schema check, then the merge."""
+    both = F.array(F.lit(STAGE_SCHEMA_VERSION), F.lit(STAGE_PERSIST_DATA))
+    reached = F.when(F.col("failed_stage") == STAGE_SCHEMA_VERSION, F.slice(both, 1, 1)).otherwise(both)
+    failed = F.col("stage").eqNullSafe(F.col("failed_stage"))
+    return parsed_files.select(
+        "path", "modification_time", "file_name", "failed_stage", F.explode(reached).alias("stage"),
+    ).select(
+        "path", "modification_time", "file_name", "stage",
+        F.when(failed, F.lit("Fail")).otherwise(F.lit("Success")).alias("status"),
+        F.when(failed, F.col("failed_stage")).alias("failed_stage"),
+        F.when(failed, F.concat(F.lit("Task "), F.col("stage"), F.lit(" failed.")))
+        .when(F.col("stage") == STAGE_PERSIST_DATA, F.lit(SUCCESS_MESSAGE))
+        .otherwise(F.concat(F.lit("Task "), F.col("stage"), F.lit(" succeeded."))).alias("message"),
+    )
+
+
 class IngestJob:
     """A batch ingest of a landing listing into a warehouse.
 
@@ -165,7 +183,7 @@ class IngestJob:
             raise IngestInterrupted(stop_after)
 
         self.archive(good, listing)
-        self.store.append("status", status_events(files), f"{self.run_id}-{uuid.uuid4().hex[:8]}")
+        self.store.append("status", stage_events(files), f"{self.run_id}-{uuid.uuid4().hex[:8]}")
         files.unpersist()
         self.store.finish_run(self.run_id, self.load_ts)
         if table is None:
@@ -215,8 +233,8 @@ class IngestJob:
     def record_failure(self, stage: str) -> None:
         """One status event for an attempt that stopped at ``stage``, naming no file."""
         event = self.spark.createDataFrame(
-            [(None, None, None, "Fail", stage, f"Task {stage} failed.")],
-            "path string, modification_time timestamp, file_name string, status string, "
+            [(None, None, None, stage, "Fail", stage, f"Task {stage} failed.")],
+            "path string, modification_time timestamp, file_name string, stage string, status string, "
             "failed_stage string, message string",
         )
         self.store.append("status", event, f"{self.run_id}-{uuid.uuid4().hex[:8]}")
