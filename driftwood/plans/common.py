@@ -144,11 +144,11 @@ def flat_rows(valid_files: DataFrame, stored: DataFrame | None = None,
     return rows
 
 
-def employee_view(table: DataFrame) -> DataFrame:
+def employee_view(table: DataFrame, columns: list[tuple[str, str]] = EMPLOYEE_VIEW) -> DataFrame:
     """The returned columns of the employee-table jobs (``email`` from any case)."""
     have = {f.name.lower(): f.name for f in table.schema.fields}
     cols = []
-    for name, typ in EMPLOYEE_VIEW:
+    for name, typ in columns:
         src = have.get(name.lower())
         cols.append((F.col(f"`{src}`") if src else F.lit(None)).try_cast(typ).alias(name))
     return table.select(*cols)

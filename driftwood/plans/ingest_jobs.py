@@ -32,7 +32,7 @@ from driftwood.plans.common import (
     DEFAULT_LOAD_TS, HrTables, employee_view, parsable, parsed, ts_literal, valid,
 )
 from driftwood.plans.landing_jobs import archive_rows
-from driftwood.plans.merge_jobs import batch_of, merged_table
+from driftwood.plans.merge_jobs import Batch, batch_of, merged_table
 from driftwood.plans.scheduler_jobs import SUCCESS_MESSAGE
 from driftwood.sources import landing as landing_src
 from driftwood.sources.warehouse import Warehouse
@@ -145,6 +145,14 @@ class IngestJob:
 
     # Steps -------------------------------------------------------------------
 
+    def checked(self, files: DataFrame) -> DataFrame:
+        """Parsed files with the reason to reject them, if any; a stricter ingest adds its own."""
+        return files
+
+    def batch(self, good: DataFrame, table: DataFrame | None) -> Batch:
+        """The flat rows to merge."""
+        return batch_of(good, table, self.load_ts)
+
     def log_versions(self, good: DataFrame) -> DataFrame:
         versioned = assign_versions(good, [landing_src.file_order()], self.schema_log())
         rows = new_log_rows(versioned, self.load_ts)
@@ -155,7 +163,8 @@ class IngestJob:
         """Run the ingest; returns the published employee table."""
         self.run_id, self.load_ts = self.store.begin_run(self.load_ts)
         listing = self.pending(first_only)
-        files = parsed(listing)
+        cached = parsed(listing)
+        files = self.checked(cached)
         rejected = files.where(F.col("reason").isNotNull()).select(
             "path", "modification_time", "length", "file_name", "reason", "failed_stage")
         self.store.append("quarantine", rejected, self.run_id)
@@ -172,8 +181,7 @@ class IngestJob:
         table = self.employees()
         if has_good:
             table = self.without_own_rows(table, good)
-            batch = batch_of(good, table, self.load_ts)
-            staged = self.store.stage("employees", merged_table(table, batch), self.run_id)
+            staged = self.store.stage("employees", merged_table(table, self.batch(good, table)), self.run_id)
             if stop_after == STOP_AFTER_STAGING:
                 raise IngestInterrupted(stop_after)
             table = self.store.publish("employees", staged)
@@ -184,7 +192,7 @@ class IngestJob:
 
         self.archive(good, listing)
         self.store.append("status", stage_events(files), f"{self.run_id}-{uuid.uuid4().hex[:8]}")
-        files.unpersist()
+        cached.unpersist()
         self.store.finish_run(self.run_id, self.load_ts)
         if table is None:
             return employee_view(self.spark.createDataFrame([], "id string"))

@@ -55,12 +55,16 @@ def pending_batch(hr: HrTables, stored: DataFrame | None, load_ts: datetime,
     return batch_of(valid(parsed(files)), stored, load_ts)
 
 
-def batch_of(valid_files: DataFrame, stored: DataFrame | None, load_ts: datetime,
+def batch_of(valid_files: DataFrame, stored: DataFrame | None, load_ts: datetime | None,
              order=None, layout=None) -> Batch:
-    """Flat rows of already parsed, valid files, ordered by ``order`` (file order by default)."""
+    """Flat rows of already parsed, valid files, ordered by ``order`` (file order by default).
+
+    Without ``load_ts`` the files have a column ``load_timestamp`` of their own.
+    """
+    own_time = ["load_timestamp"] if load_ts is None else []
     good = valid_files.withColumn(ORDER, landing_src.file_order() if order is None else order)
     rows = flat_rows(good, stored=stored, load_ts=load_ts, layout=layout,
-                     carry=["path", "modification_time", "length", "file_name", "file_date", ORDER])
+                     carry=["path", "modification_time", "length", "file_name", "file_date", ORDER, *own_time])
     return Batch(good, with_key(rows))
 
 

@@ -23,7 +23,7 @@ overwriting them.
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -35,7 +35,7 @@ from driftwood.operators.merge import batch_keys
 from driftwood.functions.documents import REASON_LEAF_CLASH, leaf_set_fingerprint, parse_files
 from driftwood.functions.schema_text import struct_text
 from driftwood.operators.versions import charsort_digest, latest_logged
-from driftwood.plans.common import DEFAULT_LOAD_TS, employee_view, valid
+from driftwood.plans.common import DEFAULT_LOAD_TS, employee_view, ts_literal, valid
 from driftwood.plans.ingest_jobs import LEDGER_COLUMNS, LOG_COLUMNS
 from driftwood.plans.merge_jobs import Batch, batch_of, merged_table
 from driftwood.plans.scheduler_jobs import SUCCESS_MESSAGE
@@ -55,7 +55,7 @@ JOURNAL_SCHEMA = (
 JOURNAL_COLUMNS = [c.strip().split(" ")[0] for c in JOURNAL_SCHEMA.split(",")]
 JOURNAL_VIEWS = {
     "status": ["batch_id", "path", "modification_time", "file_name", "status", "failed_stage",
-               "message"],
+               "message", "processed_at"],
     "ledger": ["path", "modification_time", "length", "processed_at"],
     "log": ["id", "schema", "version", "file_name", "load_timestamp"],
     "quarantine": ["path", "modification_time", "length", "file_name", "reason", "failed_stage"],
@@ -86,7 +86,8 @@ class LandingStreamIngest:
     """Merge each micro-batch of landing files into a warehouse.
 
     ``employees``, ``ledger`` and ``schema_log`` are the tables the warehouse
-    starts from. ``late_files_lose`` turns on the file-date guard.
+    starts from. ``late_files_lose`` turns on the file-date guard. Without a
+    ``load_ts`` each micro-batch is stamped with the second it is loaded.
     ``stop_in_batch`` stops the stream inside that micro-batch, right after
     its loaded files are written (used to exercise recovery).
 
@@ -98,7 +99,7 @@ class LandingStreamIngest:
     """
 
     def __init__(self, spark: SparkSession, store: Warehouse, employees: DataFrame,
-                 ledger: DataFrame, schema_log: DataFrame, load_ts: datetime = DEFAULT_LOAD_TS,
+                 ledger: DataFrame, schema_log: DataFrame, load_ts: datetime | None = DEFAULT_LOAD_TS,
                  late_files_lose: bool = False, stop_in_batch: int | None = None):
         self.spark = spark
         self.store = store
@@ -164,6 +165,7 @@ class LandingStreamIngest:
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         run = f"b{batch_id:09d}"
+        load_ts = self.load_ts or datetime.now(timezone.utc).replace(microsecond=0)
         files = landing_src.data_files(batch.select("path", "modification_time", "length", "content"))
         checked = parse_files(files).persist()
         # One row per file of this micro-batch: bounded by maxFilesPerTrigger.
@@ -184,7 +186,7 @@ class LandingStreamIngest:
             if state["digest"] is None or r["fingerprint"] != state["digest"]:
                 state["log_id"] += 1
                 text = struct_text(r["record_schema"])
-                log_rows.append((state["log_id"], text, charsort_digest(text), r["file_name"], self.load_ts))
+                log_rows.append((state["log_id"], text, charsort_digest(text), r["file_name"], load_ts))
             state["digest"] = r["fingerprint"]
         good = valid(checked)
         if good_meta:
@@ -194,7 +196,8 @@ class LandingStreamIngest:
             self.store.append("loaded", good.join(text, ["path", "modification_time"]).select(
                 F.lit(batch_id).cast("long").alias("batch_id"), "path", "modification_time", "length",
                 "file_name", "file_date", "records", "leaves", "record_schema",
-                paths.archive_path("path").alias("archive_path"), "content"), run)
+                paths.archive_path("path").alias("archive_path"), "content",
+                ts_literal(load_ts).alias("load_timestamp")), run)
         if self.stop_in_batch is not None and batch_id == self.stop_in_batch:
             raise StreamInterrupted(f"stopped inside micro-batch {batch_id}")
         journal = [
@@ -210,7 +213,7 @@ class LandingStreamIngest:
         ]
         journal += [
             {"kind": "ledger", "path": r["path"], "modification_time": r["modification_time"],
-             "length": r["length"], "processed_at": self.load_ts}
+             "length": r["length"], "processed_at": load_ts}
             for r in good_meta
         ]
         journal += [
@@ -218,7 +221,7 @@ class LandingStreamIngest:
              "file_name": r["file_name"], "status": "Fail" if r["failed_stage"] else "Success",
              "failed_stage": r["failed_stage"],
              "message": f"Task {r['failed_stage']} failed." if r["failed_stage"] else SUCCESS_MESSAGE,
-             "batch_id": batch_id}
+             "batch_id": batch_id, "processed_at": None if r["failed_stage"] else load_ts}
             for r in meta
         ]
         rows = [tuple(j.get(c) for c in JOURNAL_COLUMNS) for j in journal]
@@ -252,6 +255,16 @@ class LandingStreamIngest:
     def arrivals(self) -> DataFrame:
         return self._journal("status").select("batch_id", "path", "modification_time")
 
+    def backlog_lag(self) -> DataFrame:
+        """How long each micro-batch's file had waited when it was loaded; nulls if it never was.
+
+        The wait is negative for a file dated after its load.
+        """
+        waited = F.unix_micros("processed_at") - F.unix_micros("modification_time")
+        return self._journal("status").select(
+            "batch_id", "path", "modification_time", F.col("processed_at").alias("load_timestamp"),
+            (waited / 1_000_000).alias("lag_seconds"))
+
     def status(self) -> DataFrame:
         return self._journal("status")
 
