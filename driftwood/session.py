@@ -48,16 +48,6 @@ def reliable_checkpoint(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def local_path(uri: str) -> str:
-    """Filesystem path of a ``file:`` URI (other schemes are returned unchanged)."""
-    if uri.startswith("file:"):
-        p = uri[len("file:"):]
-        while p.startswith("//"):
-            p = p[1:]
-        return p
-    return uri
-
-
 def build_session(master: str | None = None, app: str = "driftwood") -> SparkSession:
     """A session configured the way the jobs expect: UTC, AQE and skew handling on."""
     builder = SparkSession.builder.appName(app)
