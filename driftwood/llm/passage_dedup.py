@@ -6,13 +6,16 @@ passage of at least ``min_words`` words share such a place inside it. Places
 whose k-gram occurs in one document only are dropped early. The others are
 sorted by the words that follow, so suffixes with the longest common beginning
 stand side by side; each is compared with its neighbours from other documents
-and the match is extended to the right and to the left.
+and the match is extended to the right and to the left. They are also sorted by
+the words before: where many documents share a phrase, two that share what leads
+up to it too are neighbours only there.
 """
 
 from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -142,10 +145,13 @@ ends_type = pa.struct([("gram", pa.int64()), ("after", pa.binary()), ("before",
                        ("at", pa.int32())])
 
 
-def _neighbour_matches(suffixes: DataFrame, gram: int, min_words: int, partitions: int) -> DataFrame:
-    order = ["gram", "after", "before", "doc", "at"]
+# The words after a place, or those before it, decide first which suffixes are neighbours.
+ORDERS = (["gram", "after", "before", "doc", "at"], ["gram", "before", "after", "doc", "at"])
+
+
+def _neighbour_matches(suffixes: DataFrame, order: list[str], gram: int, min_words: int, partitions: int) -> DataFrame:
     ordered = suffixes.repartitionByRange(partitions, *order).sortWithinPartitions(*order)
-    return ordered.select(*order).mapInArrow(
+    return ordered.select(*ORDERS[0]).mapInArrow(
         _Neighbours(gram, min_words).partition,
         f"found struct<doc: long, start: long, stop: long, other: long>, ends struct<{SUFFIX.replace(' ', ': ').replace(',:', ',')}>")
 
@@ -195,10 +201,13 @@ def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     chosen = places.join(shared, "gram", "left_semi").groupBy("doc").agg(F.collect_list("at").alias("places"))
     around = texts.join(chosen, "doc").select("doc", "text", "places").mapInArrow(suffixes, SUFFIX)
     around = materialise(around, "passage-suffixes")
-    inside = materialise(_neighbour_matches(around, gram, min_words, n), "passage-matches")
-    # Only a few suffixes of each partition meet here.
-    across = _neighbour_matches(inside.where("ends IS NOT NULL").select("ends.*"), gram, min_words, 1)
-    found = inside.union(across).where("found IS NOT NULL").select("found.*")
+    matches = []
+    for by in ORDERS:
+        inside = materialise(_neighbour_matches(around, by, gram, min_words, n), "passage-matches")
+        # Only a few suffixes of each partition meet here.
+        across = _neighbour_matches(inside.where("ends IS NOT NULL").select("ends.*"), by, gram, min_words, 1)
+        matches += [inside, across]
+    found = reduce(DataFrame.union, matches).where("found IS NOT NULL").select("found.*")
 
     order = Window.partitionBy("doc").orderBy("start", "stop")
     reached = F.max("stop").over(order.rowsBetween(Window.unboundedPreceding, -1))

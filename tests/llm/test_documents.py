@@ -177,6 +177,22 @@ def test_repeated_passages(spark, empty):
     assert left[10] is None and passage_dedup.repeated_passages(empty).count() == 0
 
 
+def test_passages_around_a_common_phrase_are_found(spark):
+    """Many documents have the phrase, and only two have the words before (or after) it in common too."""
+    pick = random.Random(11)
+    words = [f"v{i}" for i in range(5000)]
+    make = lambda n: pick.choices(words, k=n)
+    phrase = make(40)
+    texts = [make(50) + phrase + make(50) for _ in range(200)]
+    before, after = make(14), make(14)
+    for i in (20, 120):
+        texts[i] = make(50) + before + phrase + make(50)
+        texts[i + 1] = make(50) + phrase + after + make(50)
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    found = {r["doc_id"]: (r["first_word"], r["n_words"]) for r in passage_dedup.repeated_passages(docs).collect()}
+    assert found == {20: (50, 54), 120: (50, 54), 21: (50, 54), 121: (50, 54)}
+
+
 def test_licenses(spark, empty):
     texts = [
         "Released under the MIT License. Also: UNDER the  mit-license!", "under the K mit license", None, "", "mit",
