@@ -1,21 +1,17 @@
-"""Passages repeated across documents, found with a sparse suffix array.
-
-Only suffixes that start at content-selected places are kept: of every window
-of word k-grams the one with the smallest hash. Two documents that share a
-passage of at least ``min_words`` words share such a place inside it. Places
-whose k-gram occurs in one document only are dropped early. The others are
-sorted by the words that follow, so suffixes with the longest common beginning
-stand side by side; each is compared with its neighbours from other documents
-and the match is extended to the right and to the left. They are also sorted by
-the words before: where many documents share a phrase, two that share what leads
-up to it too are neighbours only there.
+"""Passages repeated across documents, found by hashes of all their windows.
+
+A window is a run of ``min_words`` words. To hash only windows that can repeat,
+content-selected places are compared first: of the word k-grams of a window the
+one with the smallest hash. Documents that share a window share that k-gram too,
+so only windows around k-grams found in several documents are kept. For each of
+those the first two documents that have it are looked up, and a document's
+windows with the same other document are joined to passages.
 """
 
 from __future__ import annotations
 
 import re
 from collections.abc import Iterator
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -23,12 +19,11 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from driftwood.llm.tables import LAST_ID, materialise, read_documents, shuffle_partitions, sort_id
+from driftwood.llm.tables import LAST_ID, materialise, read_documents, sort_id, text_key
 
 MIN_WORDS = 51
 MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
-SUFFIX = "gram long, after binary, before binary, doc long, at int"
 
 
 def word_hashes(text: str | None) -> np.ndarray:
@@ -56,170 +51,96 @@ def _sliding(values: np.ndarray, width: int, best: np.ufunc) -> np.ndarray:
 
 
 def selected_places(grams: np.ndarray, window: int) -> np.ndarray:
-    """Places of the grams that are smallest in some window of ``window`` grams.
-
-    Where one gram comes back within a window (words that repeat over and over),
-    only its first place in each ``window`` words is selected.
-    """
+    """Places of the grams that are smallest in some window of ``window`` grams."""
     if len(grams) < window:
         return np.zeros(0, dtype=np.int64)
     lowest = np.pad(_sliding(grams, window, np.minimum), window - 1)
-    at = np.flatnonzero(_sliding(lowest, window, np.maximum) == grams)
-    at = at[np.lexsort((at, grams[at]))]
-    opens = np.r_[True, (np.diff(at) >= window) | (grams[at[1:]] != grams[at[:-1]])]
-    step = (at - at[np.maximum.accumulate(np.where(opens, np.arange(len(at)), 0))]) // window
-    return np.sort(at[opens | np.r_[True, np.diff(step) != 0]])
-
-
-def _context(words: np.ndarray, at: np.ndarray, gram: int, reach: int) -> tuple[np.ndarray, np.ndarray]:
-    """32-bit hashes of the ``reach`` words after and (backwards) before each gram; 0 beyond the text."""
-    padded = np.pad((words >> np.uint64(32)).astype(np.uint32), reach)
-    steps = np.arange(reach)
-    return padded[at[:, None] + reach + gram + steps], padded[at[:, None] + reach - 1 - steps]
-
-
-def _common(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """Length of the common beginning of each pair of rows, up to the first 0."""
-    differs = np.concatenate([(a != b) | (a == 0), np.ones((len(a), 1), dtype=bool)], axis=1)
-    return differs.argmax(axis=1)
-
-
-class _Neighbours:
-    """Compares sorted suffixes with their nearest neighbours of other documents."""
-
-    def __init__(self, gram: int, min_words: int):
-        self.gram, self.min_words = gram, min_words
-
-    def matches(self, rows: pa.RecordBatch) -> tuple[np.ndarray, pa.RecordBatch]:
-        """Where each document's run of suffixes starts, and the matches found."""
-        gram, doc, at = (rows[c].to_numpy() for c in ("gram", "doc", "at"))
-        reach = self.min_words - self.gram
-        after, before = (np.frombuffer(b"".join(rows[c].to_pylist()), np.uint32).reshape(-1, reach)
-                         for c in ("after", "before"))
-        opens = np.flatnonzero(np.r_[True, (gram[1:] != gram[:-1]) | (doc[1:] != doc[:-1])])
-        run = np.searchsorted(opens, np.arange(len(gram)), side="right") - 1
-        closes = np.append(opens[1:], len(gram))
-        found = []
-        for other in (opens[run] - 1, closes[run]):
-            i = np.flatnonzero((other >= 0) & (other < len(gram)))
-            i = i[gram[other[i]] == gram[i]]
-            j = other[i]
-            right, left = _common(after[i], after[j]), _common(before[i], before[j])
-            long = left + self.gram + right >= self.min_words
-            i, j, left, right = i[long], j[long], left[long], right[long]
-            found.append((doc[i], at[i] - left, at[i] + self.gram + right, doc[j]))
-        docs, starts, stops, others = (np.concatenate(x) for x in zip(*found))
-        return opens, pa.record_batch(
-            [pa.array(docs), pa.array(starts.astype(np.int64)), pa.array(stops.astype(np.int64)), pa.array(others)],
-            ["doc", "start", "stop", "other"])
-
-    def partition(self, parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Matches within a sorted partition, and the suffixes at its ends, whose neighbours lie in others."""
-        waiting = None
-        for part in parts:
-            if waiting is not None:
-                part = pa.Table.from_batches([waiting, part]).combine_chunks().to_batches()[0]
-            if not part.num_rows:
-                continue
-            opens, found = self.matches(part)
-            yield self._out(matches=found)
-            if waiting is None:
-                yield self._out(ends=part.slice(0, opens[1] if len(opens) > 1 else part.num_rows))
-            # The last two runs stay, so the next rows and the last run find all their neighbours.
-            waiting = part.slice(opens[max(0, len(opens) - 2)])
-        if waiting is not None:
-            opens, _ = self.matches(waiting)
-            yield self._out(ends=waiting.slice(opens[-1]))
+    return np.flatnonzero(_sliding(lowest, window, np.maximum) == grams)
 
-    @staticmethod
-    def _out(matches: pa.RecordBatch | None = None, ends: pa.RecordBatch | None = None) -> pa.RecordBatch:
-        rows = matches if matches is not None else ends
-        column = pa.StructArray.from_arrays(rows.columns, rows.schema.names)
-        other = ends_type if matches is not None else match_type
-        nothing = pa.nulls(rows.num_rows, other)
-        return pa.record_batch([column, nothing] if matches is not None else [nothing, column], ["found", "ends"])
 
+def _windows_around(places: np.ndarray, window: int, n: int) -> np.ndarray:
+    """Which of a text's ``n`` windows hold the gram at one of ``places``."""
+    edges = np.zeros(n + 1, dtype=np.int64)
+    np.add.at(edges, np.maximum(places - window + 1, 0), 1)
+    np.add.at(edges, np.minimum(places + 1, n), -1)
+    return np.flatnonzero(np.cumsum(edges[:-1]))
+
+
+def _repeatable_windows(docs: DataFrame, min_words: int) -> DataFrame:
+    """(window, doc, row, at): hashes of the windows around grams that several documents have."""
+    gram = min_words // 2
+    window = min_words - gram + 1
+    texts = docs.select(sort_id().alias("doc"), text_key().alias("row"), F.col("text").cast("string").alias("text"))
 
-match_type = pa.struct([(c, pa.int64()) for c in ("doc", "start", "stop", "other")])
-ends_type = pa.struct([("gram", pa.int64()), ("after", pa.binary()), ("before", pa.binary()), ("doc", pa.int64()),
-                       ("at", pa.int32())])
+    def selected(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in parts:
+            found = []
+            for text in part["text"]:
+                grams = gram_hashes(word_hashes(text.as_py()), gram)
+                found.append(np.unique(grams[selected_places(grams, window)]))
+            of = np.repeat(np.arange(len(found)), [len(x) for x in found])
+            grams = np.concatenate([np.zeros(0, np.uint64), *found]).view(np.int64)
+            yield pa.record_batch([pa.array(grams), part["doc"].take(pa.array(of)), part["row"].take(pa.array(of))],
+                                  ["gram", "doc", "row"])
+
+    def windows(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in parts:
+            for doc, row, text, shared in zip(*(part[c] for c in ("doc", "row", "text", "grams"))):
+                words = word_hashes(text.as_py())
+                grams = gram_hashes(words, gram)
+                places = selected_places(grams, window)
+                places = places[np.isin(grams[places], shared.values.to_numpy().view(np.uint64))]
+                hashes = gram_hashes(words, min_words)
+                at = _windows_around(places, window, len(hashes))
+                yield pa.record_batch(
+                    [pa.array(hashes[at].view(np.int64)), pa.array(np.full(len(at), doc.as_py())),
+                     pa.array(np.full(len(at), row.as_py())), pa.array(at.astype(np.int32))],
+                    ["window", "doc", "row", "at"])
 
+    places = materialise(texts.mapInArrow(selected, "gram long, doc long, row long"), "passage-places")
+    shared = places.groupBy("gram").agg(
+        *(f(c).alias(f"{n}_{c}") for c in ("doc", "row") for n, f in (("low", F.min), ("high", F.max)))
+    ).where("low_doc < high_doc OR low_row < high_row")
+    chosen = places.join(shared, "gram", "left_semi").groupBy("doc", "row").agg(F.collect_set("gram").alias("grams"))
+    around = texts.join(chosen, ["doc", "row"]).select("doc", "row", "text", "grams")
+    return materialise(around.mapInArrow(windows, "window long, doc long, row long, at int"), "passage-windows")
 
-# The words after a place, or those before it, decide first which suffixes are neighbours.
-ORDERS = (["gram", "after", "before", "doc", "at"], ["gram", "before", "after", "doc", "at"])
 
+def _passages(docs: DataFrame, min_words: int) -> DataFrame:
+    """(own, other, start, stop): passages with the first other document that has them.
 
-def _neighbour_matches(suffixes: DataFrame, order: list[str], gram: int, min_words: int, partitions: int) -> DataFrame:
-    ordered = suffixes.repartitionByRange(partitions, *order).sortWithinPartitions(*order)
-    return ordered.select(*ORDERS[0]).mapInArrow(
-        _Neighbours(gram, min_words).partition,
-        f"found struct<doc: long, start: long, stop: long, other: long>, ends struct<{SUFFIX.replace(' ', ': ').replace(',:', ',')}>")
+    ``own`` and ``other`` are structs of a document's sorting id and text key.
+    """
+    windows = _repeatable_windows(docs, min_words)
+    nth = F.dense_rank().over(Window.partitionBy("window").orderBy("doc", "row"))
+    own = F.struct("doc", "row")
+    holders = (
+        windows.select("window", "doc", "row", nth.alias("nth")).where("nth <= 2")
+        .groupBy("window").agg(F.min(own).alias("first"), F.max(own).alias("second")).where("first < second")
+    )
+    held = windows.join(holders, "window").select(
+        own.alias("own"), F.when(F.col("first") == own, F.col("second")).otherwise(F.col("first")).alias("other"), "at")
+    order = Window.partitionBy("own").orderBy("at")
+    opens = F.coalesce(F.col("at") > F.lag("at").over(order) + min_words, F.lit(True)).cast("int")
+    return (
+        held.withColumn("opens", opens).withColumn("passage", F.sum("opens").over(order))
+        .groupBy("own", "passage")
+        .agg(F.min("other").alias("other"), F.min("at").alias("start"), (F.max("at") + min_words).alias("stop"))
+    )
 
 
 def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     """(doc_id, first_word, n_words, other_doc_id): passages of a document that another one has too.
 
     Passages have at least ``min_words`` words (runs of anything but ASCII white
-    space, compared with A-Z lower-cased); overlapping ones are merged.
-    ``first_word`` counts from 0 and ``other_doc_id`` is the smallest document
-    found with a part of the passage. Repeats inside one document don't count.
+    space, compared with A-Z lower-cased). ``first_word`` counts from 0 and
+    ``other_doc_id`` is the smallest other document that has a part of the
+    passage; those that touch or overlap are merged. Repeats inside one document
+    don't count.
     """
-    gram = min_words // 2
-    window = min_words - gram + 1
-    n = shuffle_partitions(docs.sparkSession)
-    texts = docs.select(sort_id().alias("doc"), F.col("text").cast("string").alias("text"))
-
-    def sparse(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in parts:
-            grams, ids, places = [np.zeros(0, np.int64)], [], [np.zeros(0, np.int32)]
-            for doc, text in zip(part["doc"].to_pylist(), part["text"]):
-                hashes = gram_hashes(word_hashes(text.as_py()), gram)
-                at = selected_places(hashes, window)
-                grams.append(hashes[at].view(np.int64))
-                places.append(at.astype(np.int32))
-                ids.append(np.full(len(at), doc))
-            yield pa.record_batch(
-                [pa.array(np.concatenate(grams)), pa.array(np.concatenate([np.zeros(0, np.int64), *ids])),
-                 pa.array(np.concatenate(places))], ["gram", "doc", "at"])
-
-    def suffixes(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """The chosen places of each text with the words around them."""
-        for part in parts:
-            for doc, text, at in zip(part["doc"].to_pylist(), part["text"], part["places"]):
-                words = word_hashes(text.as_py())
-                hashes = gram_hashes(words, gram)
-                at = np.unique(at.values.to_numpy())
-                at = at[at < len(hashes)]
-                after, before = _context(words, at, gram, min_words - gram)
-                yield pa.record_batch(
-                    [pa.array(hashes[at].view(np.int64)), pa.array([x.tobytes() for x in after], pa.binary()),
-                     pa.array([x.tobytes() for x in before], pa.binary()), pa.array(np.full(len(at), doc)),
-                     pa.array(at.astype(np.int32))], ["gram", "after", "before", "doc", "at"])
-
-    places = materialise(texts.mapInArrow(sparse, "gram long, doc long, at int"), "passage-places")
-    shared = places.groupBy("gram").agg(F.min("doc").alias("low"), F.max("doc").alias("high")).where("low < high")
-    chosen = places.join(shared, "gram", "left_semi").groupBy("doc").agg(F.collect_list("at").alias("places"))
-    around = texts.join(chosen, "doc").select("doc", "text", "places").mapInArrow(suffixes, SUFFIX)
-    around = materialise(around, "passage-suffixes")
-    matches = []
-    for by in ORDERS:
-        inside = materialise(_neighbour_matches(around, by, gram, min_words, n), "passage-matches")
-        # Only a few suffixes of each partition meet here.
-        across = _neighbour_matches(inside.where("ends IS NOT NULL").select("ends.*"), by, gram, min_words, 1)
-        matches += [inside, across]
-    found = reduce(DataFrame.union, matches).where("found IS NOT NULL").select("found.*")
-
-    order = Window.partitionBy("doc").orderBy("start", "stop")
-    reached = F.max("stop").over(order.rowsBetween(Window.unboundedPreceding, -1))
-    return (
-        found.groupBy("doc", "start", "stop").agg(F.min("other").alias("other"))
-        .withColumn("opens", F.coalesce(F.col("start") > reached, F.lit(True)).cast("int"))
-        .withColumn("passage", F.sum("opens").over(order.rowsBetween(Window.unboundedPreceding, 0)))
-        .groupBy("doc", "passage")
-        .agg(F.min("start").alias("first_word"), F.max("stop").alias("stop"), F.min("other").alias("other"))
-        .select(_id("doc").alias("doc_id"), "first_word", (F.col("stop") - F.col("first_word")).alias("n_words"),
-                _id("other").alias("other_doc_id"))
-    )
+    return _passages(docs, min_words).select(
+        _id("own.doc").alias("doc_id"), F.col("start").cast("long").alias("first_word"),
+        (F.col("stop") - F.col("start")).cast("long").alias("n_words"), _id("other.doc").alias("other_doc_id"))
 
 
 def _id(column: str):
@@ -230,26 +151,32 @@ def _id(column: str):
 def drop_repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     """``docs`` without the passages that a document with a smaller id also has.
 
-    A passage's first document never loses it.
+    Only words that an earlier document has in the same passage are cut, so the
+    first document with a passage keeps it, whatever stands beside it.
     """
-    gone = repeated_passages(docs, min_words).where(F.col("other_doc_id") < sort_id()).groupBy(
-        sort_id().alias("_doc")).agg(F.collect_list(F.struct("first_word", "n_words")).alias("_gone"))
+    gone = _passages(docs, min_words).where("other < own").groupBy(
+        F.col("own.doc").alias("_doc"), F.col("own.row").alias("_row")).agg(
+        F.sort_array(F.collect_list(F.struct("start", "stop"))).alias("_gone"))
 
     @F.arrow_udf("string")
     def cut(parts: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         for texts, passages in parts:
             out = []
             for text, spans in zip(texts.to_pylist(), passages.to_pylist()):
-                bounds = [m.span() for m in WORD.finditer(text or "")] if spans else []
-                for span in sorted(spans or (), key=lambda s: -s["first_word"]):
-                    first, last = span["first_word"], span["first_word"] + span["n_words"] - 1
-                    if last < len(bounds):
-                        text = text[:bounds[first][0]] + text[bounds[last][1]:]
+                if spans:
+                    bounds = [m.span() for m in WORD.finditer(text)]
+                    kept, at, reached = [], 0, -1
+                    for span in spans:
+                        if span["start"] > reached:
+                            kept.append(text[at:bounds[span["start"]][0]])
+                        reached = max(reached, span["stop"])
+                        at = bounds[reached - 1][1]
+                    text = "".join([*kept, text[at:]])
                 out.append(text)
             yield pa.array(out, pa.string())
 
-    joined = docs.withColumn("_doc", sort_id()).join(gone, "_doc", "left")
-    return joined.withColumn("text", cut(F.col("text").cast("string"), F.col("_gone"))).drop("_doc", "_gone")
+    joined = docs.withColumns({"_doc": sort_id(), "_row": text_key()}).join(gone, ["_doc", "_row"], "left")
+    return joined.withColumn("text", cut(F.col("text").cast("string"), F.col("_gone"))).drop("_doc", "_row", "_gone")
 
 
 def document_passages(spark: SparkSession, tables_dir: str) -> DataFrame:

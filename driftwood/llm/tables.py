@@ -32,5 +32,10 @@ def sort_id(doc_id: str | Column = "doc_id") -> Column:
     return F.coalesce(column.cast("long"), F.lit(LAST_ID))
 
 
+def text_key() -> Column:
+    """Tells rows apart that have the same id or none; rows with one id and one text stay together."""
+    return F.xxhash64(F.col("text").cast("string"))
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -193,6 +193,18 @@ def test_passages_around_a_common_phrase_are_found(spark):
     assert found == {20: (50, 54), 120: (50, 54), 21: (50, 54), 121: (50, 54)}
 
 
+def test_every_copy_of_a_short_passage_names_the_first_document(spark):
+    pick = random.Random(5)
+    words = [f"v{i}" for i in range(50000)]
+    passage = pick.choices(words, k=60)
+    texts = [" ".join(pick.choices(words, k=40) + passage + pick.choices(words, k=40)) for _ in range(300)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = passage_dedup.repeated_passages(docs).where("n_words >= 60").collect()
+    assert {r["doc_id"]: r["other_doc_id"] for r in found} == {i: 0 if i else 1 for i in range(300)}
+    left = passage_dedup.drop_repeated_passages(docs).collect()
+    assert [r["doc_id"] for r in left if " ".join(passage) in r["text"]] == [0]
+
+
 def test_licenses(spark, empty):
     texts = [
         "Released under the MIT License. Also: UNDER the  mit-license!", "under the K mit license", None, "", "mit",
