@@ -120,12 +120,11 @@ def _passages(docs: DataFrame, min_words: int) -> DataFrame:
     )
     held = windows.join(holders, "window").select(
         own.alias("own"), F.when(F.col("first") == own, F.col("second")).otherwise(F.col("first")).alias("other"), "at")
-    order = Window.partitionBy("own").orderBy("at")
+    order = Window.partitionBy("own", "other").orderBy("at")
     opens = F.coalesce(F.col("at") > F.lag("at").over(order) + min_words, F.lit(True)).cast("int")
     return (
         held.withColumn("opens", opens).withColumn("passage", F.sum("opens").over(order))
-        .groupBy("own", "passage")
-        .agg(F.min("other").alias("other"), F.min("at").alias("start"), (F.max("at") + min_words).alias("stop"))
+        .groupBy("own", "other", "passage").agg(F.min("at").alias("start"), (F.max("at") + min_words).alias("stop"))
     )
 
 
@@ -134,9 +133,9 @@ def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
 
     Passages have at least ``min_words`` words (runs of anything but ASCII white
     space, compared with A-Z lower-cased). ``first_word`` counts from 0 and
-    ``other_doc_id`` is the smallest other document that has a part of the
-    passage; those that touch or overlap are merged. Repeats inside one document
-    don't count.
+    ``other_doc_id`` is the smallest other document that has the passage; those
+    of one other document that touch or overlap are merged. Repeats inside one
+    document don't count.
     """
     return _passages(docs, min_words).select(
         _id("own.doc").alias("doc_id"), F.col("start").cast("long").alias("first_word"),

@@ -205,6 +205,23 @@ def test_every_copy_of_a_short_passage_names_the_first_document(spark):
     assert [r["doc_id"] for r in left if " ".join(passage) in r["text"]] == [0]
 
 
+def test_passages_side_by_side_stay_apart(spark):
+    """One document has two passages in a row that others have singly; two rows have no id."""
+    pick = random.Random(13)
+    words = [f"v{i}" for i in range(50000)]
+    make = lambda n: pick.choices(words, k=n)
+    x, y, z, own = make(70), make(60), make(55), [make(9) for _ in range(5)]
+    texts = [(1, own[0] + x), (5, x + y), (9, y + own[1]), (None, own[2] + z), (None, z + own[3] + own[4])]
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in texts], "doc_id long, text string")
+    found = {tuple(r) for r in passage_dedup.repeated_passages(docs).where("doc_id IS NOT NULL").collect()}
+    assert found == {(1, 9, 70, 5), (5, 0, 70, 1), (5, 70, 60, 9), (9, 0, 60, 5)}
+    left = [(r["doc_id"], r["text"].split()) for r in passage_dedup.drop_repeated_passages(docs).collect()]
+    assert (1, texts[0][1]) in left and (5, y) in left and (9, own[1]) in left
+    without_id = [t for i, t in left if i is None]
+    assert without_id in ([own[2] + z, own[3] + own[4]], [own[3] + own[4], own[2] + z],
+                          [own[2], texts[4][1]], [texts[4][1], own[2]])
+
+
 def test_licenses(spark, empty):
     texts = [
         "Released under the MIT License. Also: UNDER the  mit-license!", "under the K mit license", None, "", "mit",
