@@ -1,7 +1,7 @@
 """Lines repeated across documents, removed with levelled sorted runs of line hashes.
 
 Documents arrive in batches of ascending doc_id. The lines seen so far lie in
-runs: tables of (line hash, first document), bucketed and sorted by hash. A new
+runs: tables of (line hash, first document and its text key), bucketed and sorted by hash. A new
 batch is reduced to one row per line, merge-anti-joined with each run (the runs
 themselves are not shuffled again), and what is left becomes a new run. When a
 level holds ``fan_in`` runs they are merged into one run of the next level, so
@@ -18,7 +18,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from driftwood.llm.tables import materialise, read_documents, shuffle_partitions, sort_id
+from driftwood.llm.tables import materialise, read_documents, shuffle_partitions, sort_id, text_key
 from driftwood.session import work_dir
 
 BLANKS = " \t\n\v\f\r"
@@ -53,12 +53,13 @@ class LineRuns:
         return table
 
     def add(self, lines: DataFrame) -> DataFrame:
-        """Add a batch of (line, doc); return its rows that repeat an earlier document's line."""
-        fresh = lines.groupBy("line").agg(F.min("doc").alias("doc"))
+        """Add a batch of (line, doc, row); return its rows that repeat an earlier document's line."""
+        fresh = lines.groupBy("line").agg(F.min(F.struct("doc", "row")).alias("first")).select("line", "first.*")
         for run in (t for level in self.levels for t in level):
             fresh = fresh.join(self.spark.table(run).select("line"), "line", "left_anti")
         table = self._write(fresh)
-        repeated = lines.join(self.spark.read.schema("line binary, doc long").parquet(self.paths[table]), ["line", "doc"], "left_anti")
+        kept = self.spark.read.schema("line binary, doc long, row long").parquet(self.paths[table])
+        repeated = lines.join(kept, ["line", "doc", "row"], "left_anti")
         self._push(table, 0)
         return repeated
 
@@ -87,20 +88,26 @@ class LineRuns:
 
 
 def repeated_lines(docs: DataFrame, min_chars: int, batches: int) -> DataFrame:
-    """(line, doc) for each line of a document that a document with a smaller id also has."""
+    """(line, doc, row) for each line of a document that an earlier document also has.
+
+    Documents with one id, or none, are told apart and ordered by ``row``, their text key.
+    """
     spark = docs.sparkSession
 
     def hashed(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in parts:
-            lines, ids = [], []
-            for doc, text in zip(part["doc"].to_pylist(), part["text"]):
+            lines, ids, rows = [], [], []
+            for doc, row, text in zip(part["doc"].to_pylist(), part["row"].to_pylist(), part["text"]):
                 found = {h for h in line_hashes(text.as_py() or "", min_chars) if h}
                 lines += found
                 ids += [doc] * len(found)
-            yield pa.record_batch([pa.array(lines, pa.binary()), pa.array(ids, pa.int64())], ["line", "doc"])
+                rows += [row] * len(found)
+            yield pa.record_batch(
+                [pa.array(lines, pa.binary()), pa.array(ids, pa.int64()), pa.array(rows, pa.int64())],
+                ["line", "doc", "row"])
 
-    texts = docs.select(sort_id().alias("doc"), F.col("text").cast("string").alias("text"))
-    lines = materialise(texts.mapInArrow(hashed, "line binary, doc long"), "lines")
+    texts = docs.select(sort_id().alias("doc"), text_key().alias("row"), F.col("text").cast("string").alias("text"))
+    lines = materialise(texts.mapInArrow(hashed, "line binary, doc long, row long"), "lines")
     cuts = lines.agg(F.percentile_approx("doc", [i / batches for i in range(1, batches)], 10_000)).first()[0]
     edges = [None, *sorted(set(cuts or [])), None]
     runs, found = LineRuns(spark), None
@@ -120,8 +127,8 @@ def drop_repeated_lines(docs: DataFrame, min_chars: int = 10, batches: int = 4)
     do repeats inside the document that keeps the line. Adds (or replaces)
     ``n_lines`` (before dropping; an empty text has one line) and ``n_dropped``.
     """
-    dropped = repeated_lines(docs, min_chars, batches).groupBy(F.col("doc").alias("_doc")).agg(
-        F.collect_list("line").alias("_lines"))
+    dropped = repeated_lines(docs, min_chars, batches).groupBy(
+        F.col("doc").alias("_doc"), F.col("row").alias("_row")).agg(F.collect_list("line").alias("_lines"))
 
     @F.arrow_udf("struct<text: string, n_lines: long, n_dropped: long>")
     def kept(parts: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
@@ -143,10 +150,10 @@ def drop_repeated_lines(docs: DataFrame, min_chars: int = 10, batches: int = 4)
                 [pa.array(out, pa.string()), pa.array(total, pa.int64()), pa.array(gone, pa.int64())],
                 ["text", "n_lines", "n_dropped"])
 
-    joined = docs.withColumn("_doc", sort_id()).join(dropped, "_doc", "left")
+    joined = docs.withColumns({"_doc": sort_id(), "_row": text_key()}).join(dropped, ["_doc", "_row"], "left")
     rewritten = joined.withColumn("_kept", kept(F.col("text").cast("string"), F.col("_lines")))
     return rewritten.withColumns(
-        {c: F.col(f"_kept.{c}") for c in ("text", "n_lines", "n_dropped")}).drop("_doc", "_lines", "_kept")
+        {c: F.col(f"_kept.{c}") for c in ("text", "n_lines", "n_dropped")}).drop("_doc", "_row", "_lines", "_kept")
 
 
 def line_dedup_digest(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from driftwood.llm.components import connected_components
-from driftwood.llm.tables import materialise, read_documents, sort_id
+from driftwood.llm.tables import materialise, read_documents, sort_id, text_key
 
 BITS = 64
 SEED = 42
@@ -83,6 +83,24 @@ def near_links(prints: DataFrame, max_distance: int) -> DataFrame:
     )
 
 
+def _labelled(prints: DataFrame, max_distance: int) -> DataFrame:
+    """(print, component, first): each fingerprint's group, and the first row that has the fingerprint.
+
+    Groups are linked by fingerprint, so ids that are missing or repeated join no texts.
+    """
+    first = F.min(F.struct(sort_id().alias("doc"), "row")).alias("first")
+    nodes = materialise(prints.groupBy("print").agg(first), "fingerprint-nodes")
+    groups = connected_components(near_links(nodes.select(F.col("print").alias("node"), "print"), max_distance))
+    return nodes.join(groups.withColumnRenamed("node", "print"), "print", "left").select(
+        "print", F.coalesce("component", "print").alias("component"), "first")
+
+
+def _prints(docs: DataFrame, shingle_words: int) -> DataFrame:
+    text = F.col("text")
+    return materialise(
+        docs.select("doc_id", text_key().alias("row"), fingerprint(text, shingle_words).alias("print")), "fingerprints")
+
+
 def near_duplicate_groups(docs: DataFrame, shingle_words: int = 3, max_distance: int = 2) -> DataFrame:
     """(doc_id, print, component_id) for every row of ``docs``.
 
@@ -90,21 +108,19 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 3, max_distance:
     ``max_distance`` differing bits. Texts without words share fingerprint 0
     and are linked like any other; repeated rows stay repeated.
     """
-    prints = materialise(
-        docs.select("doc_id", fingerprint(F.col("text"), shingle_words).alias("print")), "fingerprints")
-    nodes = materialise(prints.groupBy("print").agg(F.min(sort_id()).alias("node")), "fingerprint-nodes")
-    groups = connected_components(near_links(nodes, max_distance))
-    labels = nodes.join(groups, "node", "left").select(
-        "print", F.coalesce("component", "node").alias("component_id"))
-    return prints.join(labels, "print").select("doc_id", "print", "component_id")
+    prints = _prints(docs, shingle_words)
+    labels = _labelled(prints, max_distance)
+    lowest = labels.groupBy("component").agg(F.min("first.doc").alias("component_id"))
+    return prints.join(labels.join(lowest, "component"), "print").select("doc_id", "print", "component_id")
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance: int = 2) -> DataFrame:
     """``docs`` with one row of each near-duplicate group: the one with the smallest doc_id."""
-    groups = near_duplicate_groups(docs, shingle_words, max_distance)
-    kept = groups.where(sort_id() == F.col("component_id")).select(F.col("component_id").alias("_kept"))
-    rows = docs.withColumn("_kept", sort_id()).join(kept, "_kept", "left_semi")
-    return rows.dropDuplicates(["_kept"]).drop("_kept")
+    labels = _labelled(_prints(docs, shingle_words), max_distance)
+    kept = labels.groupBy("component").agg(F.min("first").alias("first")).select(
+        F.col("first.doc").alias("_doc"), F.col("first.row").alias("_row"))
+    rows = docs.withColumns({"_doc": sort_id(), "_row": text_key()}).join(kept, ["_doc", "_row"], "left_semi")
+    return rows.dropDuplicates(["_doc", "_row"]).select(docs.columns)
 
 
 def document_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:

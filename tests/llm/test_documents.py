@@ -100,6 +100,20 @@ def test_simhash_groups(docs, empty, rows):
     assert simhash_dedup.near_duplicate_groups(empty).count() == 0
 
 
+def test_rows_without_an_own_id_are_told_apart(spark):
+    """Rows without an id, or with one id, are documents of their own."""
+    pick = random.Random(17)
+    texts = [" ".join(f"u{pick.randrange(10**6)}" for _ in range(40)) for _ in range(6)]
+    ids = [None, None, None, 4, 4, 5]
+    docs = spark.createDataFrame(list(zip(ids, texts)) + [(None, texts[0]), (None, texts[5])], "doc_id long, text string")
+    kept = [tuple(r) for r in simhash_dedup.drop_near_duplicates(docs).collect()]
+    assert sorted(kept, key=str) == sorted(zip(ids, texts), key=str)
+    common = "a line that all of them have"
+    docs = spark.createDataFrame([(i, f"{common}\n{t}") for i, t in zip(ids[:3], texts)], "doc_id long, text string")
+    left = [r["text"].split("\n") for r in line_dedup.drop_repeated_lines(docs).collect()]
+    assert sorted(x[-1] for x in left) == sorted(texts[:3]) and sum(common in x for x in left) == 1
+
+
 def test_source_mix(docs, empty, rows):
     mix = source_mix.mix_sources(docs)
     found = mix.collect()
