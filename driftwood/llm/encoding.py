@@ -5,8 +5,9 @@ from __future__ import annotations
 import gc
 import os
 import re
+import string
 import struct
-from itertools import chain
+from itertools import accumulate, chain
 
 from tokenizers import Tokenizer
 
@@ -14,6 +15,8 @@ from tokenizers import Tokenizer
 MEMORY = 500_000
 # Characters from which on a word (or a text that can't be cut) is not remembered.
 LONG = 100
+# Marks that are never encoded together with a letter before them.
+MARKS = string.punctuation
 BLANK_BY_BREAK = re.compile(r"\n(?:\s|(?<=\s\n))")
 
 
@@ -59,19 +62,34 @@ class Encoder:
     def _encode(self, texts: list[str]) -> list[bytes]:
         if len(self.known) > MEMORY:
             self.known, self.before = {}, self.known
-        words = [self._words(t) for t in texts]
-        new = set(chain.from_iterable(words)).difference(self.known)
+        cut = [self._words(t) for t in texts]
+        words = list(chain.from_iterable(cut))
+        ids = list(map(self.known.get, words))
+        missing = [i for i, found in enumerate(ids) if found is None]
+        new = {words[i] for i in missing}
         again = {w: self.before[w] for w in new if w in self.before}
         self.known.update(again)
-        new = list(new.difference(again))
-        for word, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            ids = found.ids
-            self.known[word] = struct.pack(f"<{len(ids)}I", *ids)
-        out = [b"".join(map(self.known.__getitem__, ws)) for ws in words]
+        new.difference_update(again)
+        # Marks after a letter are a token run of their own, so both parts are looked up.
+        parts = {w: (base, w[len(base):]) for w in new if w[-1:] in MARKS
+                 for base in [w.rstrip(MARKS)] if base[-1:].isalpha() and base[-1] < "\u0250"
+                 and not self.whole.search(w)}
+        self._learn(new.difference(parts).union(chain.from_iterable(parts.values())).difference(self.known))
+        for word, (base, marks) in parts.items():
+            self.known[word] = self.known[base] + self.known[marks]
+        for i in missing:
+            ids[i] = self.known[words[i]]
         for word in new:
             if len(word) >= LONG:
                 del self.known[word]
-        return out
+        ends = list(accumulate(map(len, cut)))
+        return [b"".join(ids[a:b]) for a, b in zip([0, *ends], ends)]
+
+    def _learn(self, words: set[str]) -> None:
+        words = list(words)
+        for word, found in zip(words, self.tokenizer.encode_batch_fast(words, add_special_tokens=False)):
+            ids = found.ids
+            self.known[word] = struct.pack(f"<{len(ids)}I", *ids)
 
 
 _ENCODERS: dict[str, Encoder] = {}

@@ -1,11 +1,12 @@
 """Documents packed into training sequences by Karmarkar-Karp multiway differencing.
 
 Every task packs its own documents, group by group, so no text is shuffled. A
-group holds the ids of ``windows`` sequences. Its documents are cut into pieces;
-each piece starts as a partition with one filled window, and the two partitions
-with the largest imbalance are merged again and again, the fullest windows of
-one onto the emptiest of the other. The windows end up nearly equal. If one
-exceeds the capacity, the group is packed again with one window more.
+group holds the ids of ``windows`` sequences. Its documents are cut into pieces.
+As many pieces as windows, of about one size, start as a partition, one in each
+window. The two partitions with the largest imbalance are merged again and again,
+the fullest windows of one onto the emptiest of the other. The windows end up
+nearly equal. If one exceeds the capacity, the group is packed again with one
+window more.
 """
 
 from __future__ import annotations
@@ -25,7 +26,7 @@ from driftwood.llm.tables import read_documents
 CAPACITY = 2048
 WINDOWS = 128
 # Ids per window left free on average, which absorbs the windows' inequality.
-SLACK = 2
+SLACK = 16
 # Documents encoded at a time.
 TEXTS = 200
 
@@ -38,11 +39,15 @@ def differencing(sizes: np.ndarray, windows: int) -> np.ndarray:
     # each window the first and last piece of its chain (-1: none).
     after = np.full(len(sizes), -1)
     parts, heap = {}, []
-    for i, size in enumerate(sizes.tolist()):
+    # Balanced start: a partition holds a piece for each window, all of about the same size.
+    ascending = np.argsort(sizes, kind="stable")
+    for end in range(len(sizes), 0, -windows):
+        pieces = ascending[max(0, end - windows):end]
         totals, first = np.zeros(windows, dtype=np.int64), np.full(windows, -1)
-        totals[-1], first[-1] = size, i
-        parts[i] = (totals, first, first.copy())
-        heap.append((-size, i))
+        totals[-len(pieces):], first[-len(pieces):] = sizes[pieces], pieces
+        totals -= totals[0]
+        parts[end] = (totals, first, first.copy())
+        heap.append((-int(totals[-1]), end))
     heapify(heap)
     while len(heap) > 1:
         (_, a), (_, b) = heappop(heap), heappop(heap)
