@@ -27,6 +27,7 @@ explode does; ``keep_empty=True`` keeps it as one row with null element fields.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
@@ -89,6 +90,11 @@ class Layout:
             .distinct()
             .collect()
         )
+        return Layout.of_leaves(rows)
+
+    @staticmethod
+    def of_leaves(rows: Iterable) -> "Layout":
+        """The layout of leaf structs that are already on the driver."""
         by_path: dict[str, dict] = {}
         for r in rows:
             e = by_path.setdefault(r["path"], {"name": r["name"], "keys": tuple(r["keys"]), "types": set()})

@@ -52,3 +52,22 @@ def last_source_wins(rows: DataFrame, order: str | Column, key: str = "id") -> D
     last = keyed.groupBy(key).agg(F.max("_src").alias("_src"))
     winners = keyed.join(last, [key, "_src"], "left_semi").select(*[F.col(f"`{c}`") for c in tagged.columns])
     return winners.union(tagged.where(F.col(key).isNull())).drop("_src")
+
+
+def merge_newer_sources(stored: DataFrame, batch: DataFrame, source: str, key: str = "id") -> DataFrame:
+    """``stored`` after merging ``batch``, where a key's rows come from its highest ``source``.
+
+    In ``stored`` a key already has rows of one source only; ``batch`` may hold
+    several. As the source decides and not the time of the merge, batches may be
+    merged in any order, together or again. Rows with a null key are all kept.
+    """
+    newest = batch.where(F.col(key).isNotNull()).groupBy(key).agg(F.max(source).alias("_newest"))
+    met = stored.where(F.col(key).isNotNull()).select(key, source).join(newest, key)
+    ahead = met.where(F.col(source) > F.col("_newest")).select(key).distinct()
+    columns = [F.col(f"`{c}`") for c in stored.columns]
+    behind = newest.join(ahead, key, "left_anti")
+    kept = stored.where(F.col(key).isNotNull()).join(behind.select(key), key, "left_anti").select(*columns)
+    winners = last_source_wins(batch, source, key)
+    winners = winners.where(F.col(key).isNotNull()).join(ahead, key, "left_anti").select(
+        *[F.col(f"`{c}`") for c in batch.columns])
+    return align_union([kept, stored.where(F.col(key).isNull()), winners, batch.where(F.col(key).isNull())])

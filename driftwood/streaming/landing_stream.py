@@ -7,22 +7,24 @@ Sources
   with those columns works too, for example a stream over a listing table.
 
 Processing (``foreachBatch``)
-  Each micro-batch runs the batch ingest's steps on its files, in arrival
-  order: quarantine rejects, log new schema versions, merge into the table,
-  record the ledger and archive, emit status events. Every write belongs to
-  the micro-batch: it appends its parsed files with their archive copies, and
-  one journal record, each in a ``run=b<batch id>`` partition; the journal,
-  written last, commits the micro-batch.
+  Each micro-batch runs the batch ingest's steps on its files: quarantine
+  rejects, log new schema versions, merge into the table, archive, record the
+  ledger and emit status events. The table is a :class:`KeyedTable`, so a merge
+  writes the batch's own rows and no others. The last write is one journal
+  record with the ledger and status rows, which commits the micro-batch; a file
+  is in the table before it is in the ledger.
   A micro-batch cut short is replayed by Structured Streaming with the same
-  id after a restart and overwrites exactly its own output, so no file is
+  id after a restart and takes the place of its own earlier writes, so no file is
   loaded twice or skipped.
 
-Optionally a late file (dated before a key's current rows) loses instead of
-overwriting them.
+A key's rows are those of the file that arrived last or, with
+``late_files_lose``, of the file dated last. Every stored row carries that order,
+so neither way reads what earlier micro-batches brought.
 """
 
 from __future__ import annotations
 
+import json
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
@@ -30,16 +32,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from driftwood.functions import paths
-from driftwood.operators.align import align_union
-from driftwood.operators.merge import batch_keys
 from driftwood.functions.documents import REASON_LEAF_CLASH, leaf_set_fingerprint, parse_files
 from driftwood.functions.schema_text import struct_text
+from driftwood.operators.flatten import Layout
 from driftwood.operators.versions import charsort_digest, latest_logged
 from driftwood.plans.common import DEFAULT_LOAD_TS, employee_view, ts_literal, valid
 from driftwood.plans.ingest_jobs import LEDGER_COLUMNS, LOG_COLUMNS
-from driftwood.plans.merge_jobs import Batch, batch_of, merged_table
+from driftwood.plans.merge_jobs import Batch, batch_of
 from driftwood.plans.scheduler_jobs import SUCCESS_MESSAGE
 from driftwood.sources import landing as landing_src
+from driftwood.sources.keyed_table import SOURCE, KeyedTable, source
+from driftwood.sources.records import RecordFolder
 from driftwood.sources.warehouse import Warehouse
 
 LISTING_SCHEMA = "path string, modification_time timestamp, length bigint, content string"
@@ -52,7 +55,6 @@ JOURNAL_SCHEMA = (
     "reason string, processed_at timestamp, id bigint, schema string, version string, "
     "load_timestamp timestamp"
 )
-JOURNAL_COLUMNS = [c.strip().split(" ")[0] for c in JOURNAL_SCHEMA.split(",")]
 JOURNAL_VIEWS = {
     "status": ["batch_id", "path", "modification_time", "file_name", "status", "failed_stage",
                "message", "processed_at"],
@@ -67,9 +69,12 @@ def landing_file_stream(spark: SparkSession, landing_dir: str,
     """Stream the data files of a landing folder, oldest first, as listing rows."""
     return (
         spark.readStream.format("binaryFile")
+        .schema("path string, modificationTime timestamp, length long, content binary")
         .option("pathGlobFilter", glob)
         .option("recursiveFileLookup", "true")
         .option("maxFilesPerTrigger", max_files_per_trigger)
+        # A file may be moved between a stop and the replay of its micro-batch.
+        .option("ignoreMissingFiles", "true")
         .load(landing_dir)
         .select(
             F.col("path"), F.col("modificationTime").alias("modification_time"),
@@ -78,6 +83,10 @@ def landing_file_stream(spark: SparkSession, landing_dir: str,
     )
 
 
+def _utc_text(time: datetime) -> str:
+    return time.astimezone(timezone.utc).isoformat(timespec="microseconds")
+
+
 class StreamInterrupted(RuntimeError):
     """Raised inside a micro-batch when a stop was requested there."""
 
@@ -86,23 +95,20 @@ class LandingStreamIngest:
     """Merge each micro-batch of landing files into a warehouse.
 
     ``employees``, ``ledger`` and ``schema_log`` are the tables the warehouse
-    starts from. ``late_files_lose`` turns on the file-date guard. Without a
-    ``load_ts`` each micro-batch is stamped with the second it is loaded.
-    ``stop_in_batch`` stops the stream inside that micro-batch, right after
-    its loaded files are written (used to exercise recovery).
-
-    A micro-batch writes only what it brings: its parsed loadable files
-    (records kept as VARIANT), its archive copies and one journal record. The
-    table is the stored table merged with every committed micro-batch's files
-    in batch order, the same plan the batch ingest runs, so no micro-batch
-    rewrites the whole table.
+    starts from; without ``employees`` the first loaded file creates the table.
+    ``late_files_lose`` turns on the file-date guard. Without a ``load_ts`` each
+    micro-batch is stamped with the second it is loaded. ``stop_in_batch`` stops
+    the stream inside that micro-batch, right after its table write (used to
+    exercise recovery). A warehouse belongs to one stream checkpoint.
     """
 
-    def __init__(self, spark: SparkSession, store: Warehouse, employees: DataFrame,
+    def __init__(self, spark: SparkSession, store: Warehouse, employees: DataFrame | None,
                  ledger: DataFrame, schema_log: DataFrame, load_ts: datetime | None = DEFAULT_LOAD_TS,
                  late_files_lose: bool = False, stop_in_batch: int | None = None):
         self.spark = spark
         self.store = store
+        self.rows = KeyedTable(spark, f"{store.root}/employee_rows")
+        self.journal = RecordFolder(spark, f"{store.root}/journal")
         self.base_employees = employees
         self.base_ledger = ledger.select(*LEDGER_COLUMNS)
         self.base_log = schema_log.select(*LOG_COLUMNS)
@@ -113,71 +119,90 @@ class LandingStreamIngest:
 
     # State -------------------------------------------------------------------
 
-    def _journal(self, kind: str, exclude_run: str | None = None) -> DataFrame | None:
-        journal = self.store.appended("journal", exclude_run)
-        if journal is None:
+    def _journal(self, kind: str) -> DataFrame | None:
+        if not self.journal.names():
             return None
+        journal = self.spark.read.schema(JOURNAL_SCHEMA).json(self.journal.root)
         return journal.where(F.col("kind") == kind).select(*JOURNAL_VIEWS[kind])
 
-    def schema_log(self, exclude_run: str | None = None) -> DataFrame:
+    def schema_log(self) -> DataFrame:
         """The version log: the base rows plus those logged by committed micro-batches."""
-        added = self._journal("log", exclude_run)
+        added = self._journal("log")
         return self.base_log if added is None else self.base_log.unionByName(added)
 
     def ledger(self) -> DataFrame:
         added = self._journal("ledger")
         return self.base_ledger if added is None else self.base_ledger.unionByName(added)
 
-    def _log_state(self, batch_id: int, run: str) -> dict:
+    def _log_state(self, batch_id: int) -> dict:
         # Micro-batches of one run are sequential: the newest logged version is
-        # read once from the warehouse, then carried on the driver. A replayed
-        # micro-batch leaves out what its earlier try committed.
-        state = self._cached
-        if state is None or state["next"] != batch_id:
-            top, digest = latest_logged(self.schema_log(exclude_run=run))
-            state = {"log_id": top, "digest": digest}
-        return state
-
-    def loaded_files(self) -> DataFrame | None:
-        """Parsed files of committed micro-batches (a replayed batch counts once)."""
-        loaded = self.store.appended("loaded")
-        status = self._journal("status")
-        if loaded is None or status is None:
-            return None
-        return loaded.join(status.select("batch_id").distinct(), "batch_id", "left_semi")
-
-    def table(self) -> DataFrame:
-        """The stored table after merging every committed micro-batch in order."""
-        loaded = self.loaded_files()
-        if loaded is None:
-            return self.base_employees
-        order = F.struct(F.col("batch_id").alias("b"), landing_src.arrival_order().alias("a"))
-        batch = batch_of(loaded.drop("content", "archive_path"), self.base_employees, self.load_ts, order=order)
+        # read once, then carried on the driver.
+        if self._cached is None or self._cached["next"] != batch_id:
+            top, digest = latest_logged(self.schema_log())
+            return {"log_id": top, "digest": digest}
+        return dict(self._cached)
+
+    def table(self) -> DataFrame | None:
+        """The employee table as the last micro-batch left it."""
+        found = self.rows.read()
+        return self.base_employees if found is None else found
+
+    # Table -----------------------------------------------------------------------
+
+    def _stored_rows(self) -> DataFrame:
+        """The rows the table starts from, older than every file or as old as their files' dates."""
+        stored = self.base_employees
+        if not self.late_files_lose:
+            return stored.withColumn(SOURCE, source(F.lit(-2**63), F.lit("")))
+        # A key's stored rows are one source, as old as the newest of them.
+        day = F.unix_date(paths.source_order_date(F.col("file_name")))
+        newest = stored.where("id IS NOT NULL").groupBy("id").agg(F.max(day).alias("_day"))
+        return stored.join(newest, "id", "left").withColumn(SOURCE, source(F.col("_day"), F.lit(""))).drop("_day")
+
+    def _file_rows(self, files: DataFrame, layout: Layout, load_ts: datetime) -> DataFrame:
+        """Flat rows of parsed files with the order in which files replace each other's rows."""
+        arrived = F.unix_micros("modification_time")
         if self.late_files_lose:
-            return date_guarded_stream_merge(self.base_employees, batch)
-        return merged_table(self.base_employees, batch)
-
-    def publish_table(self, run_id: str = "stream") -> DataFrame:
-        """Stage and publish the current table as a plain Parquet table."""
-        return self.store.replace("employees", self.table(), run_id)
+            day = F.unix_date(paths.source_order_date(F.col("file_name")))
+            order = source(day, F.concat(F.format_string("%020d", arrived), F.col("path")))
+        else:
+            order = source(arrived, F.col("path"))
+        batch = batch_of(files, None, load_ts, layout=layout)
+        return Batch(batch.files, batch.rows.withColumn(SOURCE, order)).table_rows()
+
+    def merge(self, rows: DataFrame, run: str) -> None:
+        """Put a micro-batch's rows into the table."""
+        if self.base_employees is not None and self.rows.version() is None:
+            self.rows.create(self._stored_rows())
+        self.rows.merge(rows, run)
+
+    def keep_copies(self, files: DataFrame, batch_id: int, run: str) -> None:
+        """Archive the loaded files; the copies count only once the journal commits the batch."""
+        self.store.append("archive", files.select(
+            F.lit(batch_id).cast("long").alias("batch_id"), paths.archive_path("path").alias("path"),
+            "modification_time", "length", F.col("text").alias("content")), run)
 
     # One micro-batch -----------------------------------------------------------
 
+    def run_name(self, batch_id: int) -> str:
+        return f"b{batch_id:09d}"
+
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        run = f"b{batch_id:09d}"
+        run = self.run_name(batch_id)
+        if self._cached is None and f"{run}.json" in self.journal.names():
+            return  # it was committed just before a stop
         load_ts = self.load_ts or datetime.now(timezone.utc).replace(microsecond=0)
         files = landing_src.data_files(batch.select("path", "modification_time", "length", "content"))
-        checked = parse_files(files).persist()
+        checked = parse_files(files.withColumn("text", F.col("content"))).persist()
         # One row per file of this micro-batch: bounded by maxFilesPerTrigger.
         meta = sorted(
             checked.select(
                 "path", "modification_time", "length", "file_name", "reason", "failed_stage",
-                "record_schema", leaf_set_fingerprint("leaves").alias("fingerprint"),
+                "record_schema", "leaves", leaf_set_fingerprint("leaves").alias("fingerprint"),
             ).collect(),
             key=lambda r: (r["modification_time"], r["path"]),
         )
-        # A copy: the next batch starts from this one only once its journal is written.
-        state = dict(self._log_state(batch_id, run))
+        state = self._log_state(batch_id)
         good_meta = [r for r in meta if r["reason"] is None]
         # Files whose leaves clash still parse, and are versioned before the merge rejects them.
         versioned = [r for r in meta if r["reason"] in (None, REASON_LEAF_CLASH)]
@@ -188,16 +213,11 @@ class LandingStreamIngest:
                 text = struct_text(r["record_schema"])
                 log_rows.append((state["log_id"], text, charsort_digest(text), r["file_name"], load_ts))
             state["digest"] = r["fingerprint"]
-        good = valid(checked)
         if good_meta:
-            # Parsed records for the merge and the archive copy of the text, in
-            # one write; both count only once the journal commits the batch.
-            text = files.select("path", "modification_time", "content")
-            self.store.append("loaded", good.join(text, ["path", "modification_time"]).select(
-                F.lit(batch_id).cast("long").alias("batch_id"), "path", "modification_time", "length",
-                "file_name", "file_date", "records", "leaves", "record_schema",
-                paths.archive_path("path").alias("archive_path"), "content",
-                ts_literal(load_ts).alias("load_timestamp")), run)
+            good = valid(checked)
+            layout = Layout.of_leaves(leaf for r in good_meta for leaf in r["leaves"])
+            self.merge(self._file_rows(good, layout, load_ts), run)
+            self.keep_copies(good, batch_id, run)
         if self.stop_in_batch is not None and batch_id == self.stop_in_batch:
             raise StreamInterrupted(f"stopped inside micro-batch {batch_id}")
         journal = [
@@ -224,9 +244,8 @@ class LandingStreamIngest:
              "batch_id": batch_id, "processed_at": None if r["failed_stage"] else load_ts}
             for r in meta
         ]
-        rows = [tuple(j.get(c) for c in JOURNAL_COLUMNS) for j in journal]
         # Written last: the journal record is the micro-batch's commit.
-        self.store.append("journal", self.spark.createDataFrame(rows, JOURNAL_SCHEMA).coalesce(1), run)
+        self.journal.add(f"{run}.json", "".join(json.dumps(j, default=_utc_text) + "\n" for j in journal))
         checked.unpersist()
         state["next"] = batch_id + 1
         self._cached = state
@@ -252,9 +271,6 @@ class LandingStreamIngest:
     def final_table(self) -> DataFrame:
         return employee_view(self.table())
 
-    def arrivals(self) -> DataFrame:
-        return self._journal("status").select("batch_id", "path", "modification_time")
-
     def backlog_lag(self) -> DataFrame:
         """How long each micro-batch's file had waited when it was loaded; nulls if it never was.
 
@@ -276,42 +292,26 @@ class LandingStreamIngest:
 
     def archive(self) -> DataFrame | None:
         """Archived copies of the committed micro-batches' loaded files."""
-        loaded = self.loaded_files()
-        if loaded is None:
+        copies, status = self.store.appended("archive"), self._journal("status")
+        if copies is None or status is None:
             return None
-        return loaded.select(F.col("archive_path").alias("path"), "modification_time", "length", "content")
+        return copies.join(status.select("batch_id").distinct(), "batch_id", "left_semi").drop("batch_id")
 
 
-def date_guarded_stream_merge(table: DataFrame, batch: Batch) -> DataFrame:
-    """Merge a micro-batch where a file replaces a key only if dated on or after its rows.
+def record_arrivals(source: DataFrame, folder: str, checkpoint: str) -> DataFrame:
+    """Run a stream of listing rows to its end and return which micro-batch took each file.
 
-    A key's current date is the latest name date of its rows' files (invalid
-    dates earliest). Keys the batch does not carry are untouched.
+    Only ``path`` and ``modification_time`` are read. A micro-batch writes its own
+    folder below ``folder``, so a replay doesn't add to it.
     """
-    rows = batch.rows.withColumn("_src", F.struct(
-        paths.source_order_date(F.col("file_name")).alias("d"), F.lit(1).alias("k"),
-        F.col("_order").alias("o"),
-    ))
-    keys = batch_keys(rows)
-    current = (
-        table.join(keys, "id", "left_semi")
-        .groupBy("id").agg(F.max(paths.source_order_date(F.col("file_name"))).alias("_cur"))
-    )
-    best = rows.where(F.col("id").isNotNull()).groupBy("id").agg(F.max("_src").alias("_best"))
-    decided = best.join(current, "id", "left").select(
-        "id", "_best", (F.col("_cur").isNull() | (F.col("_best.d") >= F.col("_cur"))).alias("_wins"))
-    winners = decided.where("_wins").select("id")
-    kept = table.join(winners, "id", "left_anti")
-    added = rows.join(decided.where("_wins").select("id", "_best"), "id", "left")
-    added = added.where(F.col("id").isNull() | (F.col("_src") == F.col("_best")))
-    added = Batch(batch.files, added.drop("_src", "_best")).table_rows()
-    return align_union([kept, added])
-
-
-def stream_ingest(spark: SparkSession, source: DataFrame, store: Warehouse, employees: DataFrame,
-                  ledger: DataFrame, schema_log: DataFrame, checkpoint: str,
-                  load_ts: datetime = DEFAULT_LOAD_TS, late_files_lose: bool = False) -> LandingStreamIngest:
-    """Run a landing stream to completion and return the ingest holding its results."""
-    job = LandingStreamIngest(spark, store, employees, ledger, schema_log, load_ts, late_files_lose)
-    job.run(source, checkpoint)
-    return job
+    def note(batch: DataFrame, batch_id: int) -> None:
+        batch.coalesce(1).write.mode("overwrite").parquet(f"{folder}/batch_id={batch_id}")
+
+    files = source.select("path", "modification_time")
+    query = (files.writeStream.foreachBatch(note).option("checkpointLocation", checkpoint)
+             .trigger(availableNow=True).start())
+    query.awaitTermination()
+    spark = files.sparkSession
+    if not RecordFolder(spark, folder).names():
+        return spark.createDataFrame([], "batch_id long, path string, modification_time timestamp")
+    return spark.read.parquet(folder).select(F.col("batch_id").cast("long"), "path", "modification_time")
