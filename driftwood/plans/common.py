@@ -16,6 +16,7 @@ from datetime import date, datetime, timezone
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
 
 from driftwood.functions.documents import parse_files
 from driftwood.operators.align import resolve_type
@@ -59,6 +60,15 @@ class HrTables:
     def employees(self) -> DataFrame:
         return self.table("hr_employees")
 
+    def stored_employees(self) -> DataFrame | None:
+        """The employee table, or None before its first load."""
+        try:
+            return self.employees
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
+            return None
+
     @property
     def schema_log(self) -> DataFrame:
         return self.table("hr_schema_log")

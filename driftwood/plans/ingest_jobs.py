@@ -11,10 +11,9 @@ One :class:`IngestJob` run takes pending landing files and
    pending) and archives their content under the archive path;
 5. appends one status event per file and stage.
 
-Every append is keyed by the run id, which derives from the load time, so a
-rerun after a failure at any stage replaces the earlier attempt's rows instead
-of adding to them; a replayed merge is idempotent because replacing a key by
-the same rows twice equals doing it once.
+Every append is keyed by the run id, so a rerun after a failure at any stage
+replaces the earlier attempt's rows instead of adding to them. A merge that the
+stopped run had published already is not done again.
 """
 
 from __future__ import annotations
@@ -132,7 +131,7 @@ class IngestJob:
         published = self.store.published("employees")
         if published is not None:
             return published
-        return None if self.start_empty else self.hr.employees
+        return None if self.start_empty else self.hr.stored_employees()
 
     def pending(self, first_only: bool = False) -> DataFrame:
         files = self.hr.data_files()
@@ -179,8 +178,7 @@ class IngestJob:
             raise IngestInterrupted(stop_after)
 
         table = self.employees()
-        if has_good:
-            table = self.without_own_rows(table, good)
+        if has_good and not self.store.published_by("employees", self.run_id):
             staged = self.store.stage("employees", merged_table(table, self.batch(good, table)), self.run_id)
             if stop_after == STOP_AFTER_STAGING:
                 raise IngestInterrupted(stop_after)
@@ -204,17 +202,6 @@ class IngestJob:
             return files
         return files.join(rejected.select("path", "modification_time"), ["path", "modification_time"], "left_anti")
 
-    def without_own_rows(self, table: DataFrame | None, good: DataFrame) -> DataFrame | None:
-        """Drop rows an earlier attempt of this run already published.
-
-        Rows of keys in the batch are replaced anyway; this also removes the
-        batch's null-key rows, which a replay would otherwise add twice.
-        """
-        if table is None:
-            return None
-        mine = good.select("file_name").distinct().withColumn("load_timestamp", ts_literal(self.load_ts))
-        return table.join(mine, ["file_name", "load_timestamp"], "left_anti")
-
     def archive(self, good: DataFrame, listing: DataFrame) -> DataFrame:
         """Append loaded files to the ledger and copy their content to the archive path."""
         rows = archive_rows(good, self.load_ts)
@@ -307,7 +294,7 @@ def persist_file_job(spark: SparkSession, tables_dir: str, path: str | None = No
         first = pending.select(F.min(landing_src.file_order()).alias("o"))
         chosen = pending.join(first, landing_src.file_order() == F.col("o"), "left_semi")
     store = Warehouse.fresh(spark, "persist")
-    table = hr.employees
+    table = hr.stored_employees()
     merged = merged_table(table, batch_of(valid(chosen), table, load_ts))
     return employee_view(store.replace("employees", merged))
 

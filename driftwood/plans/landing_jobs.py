@@ -110,9 +110,7 @@ def ledger_compaction(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Compact the ledger and replace it with the compacted copy."""
     hr = HrTables(spark, tables_dir)
     store = Warehouse.fresh(spark, "ledger_compaction")
-    compacted = compact_ledger(hr.ledger)
-    published = store.replace("ledger", compacted)
-    return published
+    return store.compact("ledger", compact_ledger, hr.ledger)
 
 
 def archive_rows(files: DataFrame, processed_at: datetime) -> DataFrame:
