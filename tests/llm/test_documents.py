@@ -254,3 +254,19 @@ def test_licenses(spark, empty):
     assert brief[6] == (10, 2, 0, 6, "cc-by-nc,mit", "cc-by-nc,mit")
     assert brief[7][1] == 0 and brief[7][5] == "mit" and 0 < found[7]["score"] < 1
     assert license_scan.scan_licenses(empty).count() == 0
+
+
+def test_similar_notices_get_their_own_license(spark):
+    texts = {
+        "This work is licensed under a Creative Commons Attribution 4.0 International License.": "cc-by",
+        "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License.": "cc-by-nc",
+        "Permission is granted to copy, distribute and/or modify this document under the terms of the GNU Free "
+        "Documentation License, Version 1.3 or any later version published by the Free Software Foundation.": "gfdl",
+        "This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser "
+        "General Public License as published by the Free Software Foundation": "lgpl",
+        "This program is free software: you may redistribute it and/or change it under the terms of the GNU General "
+        "Public License as published by the Free Software Foundation, version 3": "gpl",
+    }
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r["doc_id"]: r["labels"] for r in license_scan.scan_licenses(docs).collect()}
+    assert [found[i] for i in range(len(texts))] == list(texts.values())
