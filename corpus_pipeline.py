@@ -8,6 +8,9 @@ fails is repeated from its predecessor's result.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import wraps
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,25 +23,47 @@ from driftwood.llm.tables import materialise, read_documents
 
 # Least share of known n-grams for a text to count as being in a known language.
 MIN_LANGUAGE_SCORE = 0.2
+# Texts of fewer characters hold too little to be judged by and stay, unless they have no letter.
+JUDGED_CHARS = 20
+# What the stages read; any other column of the documents only travels along.
+READ_COLUMNS = ["doc_id", "text", "lang", "source"]
+
+Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
+
+
+def own_columns_kept(stage: Stage) -> Stage:
+    """Keep the documents' other columns in one struct meanwhile, so no name of theirs meets one of the stage."""
+    @wraps(stage)
+    def kept(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
+        others = [c for c in docs.columns if c not in READ_COLUMNS]
+        packed = docs.select(*READ_COLUMNS, F.struct(F.lit(True), *[F.col(f"`{c}`") for c in others]).alias("others"))
+        done = stage(spark, packed, tables_dir)
+        return done.select(*[F.col(f"others.`{c}`") if c in others else F.col(c) for c in docs.columns])
+    return kept
 
 
+@own_columns_kept
 def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents in a language of the labelled ones; texts without letters go."""
     found = identify_languages(docs, docs)
-    known = (F.col("lang_pred") != UNKNOWN) & (F.col("score") >= MIN_LANGUAGE_SCORE)
-    return found.where(known).select(docs.columns)
+    judged = F.char_length("text") >= JUDGED_CHARS
+    known = (F.col("lang_pred") != UNKNOWN) & (~judged | (F.col("score") >= MIN_LANGUAGE_SCORE))
+    return found.where(known)
 
 
+@own_columns_kept
 def drop_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Lines found in several documents stay in the first only."""
-    return drop_repeated_lines(docs).select(docs.columns)
+    return drop_repeated_lines(docs)
 
 
+@own_columns_kept
 def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """One document of each group of near-duplicates stays."""
     return drop_near_duplicates(docs, shingle_words=3, max_distance=2)
 
 
+@own_columns_kept
 def mix(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents repeated, cut or left out to meet the sources' target weights."""
     return apply_mix(docs, mix_sources(docs))
