@@ -7,7 +7,8 @@ import os
 import re
 import string
 import struct
-from itertools import accumulate, chain
+from itertools import accumulate, chain, compress, count, repeat
+from operator import is_
 
 from tokenizers import Tokenizer
 
@@ -65,8 +66,8 @@ class Encoder:
         cut = [self._words(t) for t in texts]
         words = list(chain.from_iterable(cut))
         ids = list(map(self.known.get, words))
-        missing = [i for i, found in enumerate(ids) if found is None]
-        new = {words[i] for i in missing}
+        missing = list(compress(count(), map(is_, ids, repeat(None))))
+        new = set(map(words.__getitem__, missing))
         again = {w: self.before[w] for w in new if w in self.before}
         self.known.update(again)
         new.difference_update(again)
