@@ -48,6 +48,17 @@ def reliable_checkpoint(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def materialise(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` to the shared work folder once and return the written table.
+
+    Later steps then read a stored table instead of repeating the work above
+    it, also after an executor is lost.
+    """
+    path = work_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def build_session(master: str | None = None, app: str = "driftwood") -> SparkSession:
     """A session configured the way the jobs expect: UTC, AQE and skew handling on."""
     builder = SparkSession.builder.appName(app)

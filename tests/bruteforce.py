@@ -199,13 +199,18 @@ def pending_files(dir_: str, ignore_ledger: bool = False) -> list[dict]:
 
 
 def replay(dir_: str, load_ts, start_empty: bool = False, ignore_ledger: bool = False,
-           only_first: bool = False) -> list[tuple]:
-    """The employee table after merging pending files one by one, as tuples."""
+           only_first: bool = False, without: str | None = None) -> list[tuple]:
+    """The employee table after merging pending files one by one, as tuples.
+
+    Files with ``without`` in their path are left out.
+    """
     table = [] if start_empty else stored_tuples(read(dir_, "hr_employees"))
     files = pending_files(dir_, ignore_ledger)
     if only_first:
         files = files[:1]
     for f in files:
+        if without and without in f["path"]:
+            continue
         recs, found, reason = parse_file(f["content"])
         if reason:
             continue
