@@ -2,18 +2,20 @@
 
 Every document is counted once: words, characters, symbols, repeated lines and
 repeated passages. Rules reject documents whose counts are extreme for their
-stratum. How extreme is decided on labelled documents: going from lenient to
-strict cutoffs, a cutoff is accepted while an exact binomial test shows that at
-most the allowed share of good documents is rejected. The first failure ends a
-rule's sequence, which needs no correction within the rule; the error level is
-divided by the number of rules and strata. Of the accepted cutoffs a rule uses
-the strictest one that rejects more bad than good documents, or none.
+stratum. How extreme is decided on labelled documents. A part of them puts the
+useful cutoffs of all rules in one sequence, those that lose the fewest good
+documents first. The others test it: cutoffs are added in this order while an
+exact binomial test shows that all of them together reject at most the allowed
+share of good documents. The first failure ends the sequence, which therefore
+needs no correction for its length; the error level is divided by the number of
+strata.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -36,6 +38,8 @@ RULES = {
 }
 # Shares of a stratum's documents above the candidate cutoffs, lenient to strict.
 SHARES = (0.001, 0.002, 0.005, 0.01, 0.02, 0.04, 0.07, 0.1, 0.15, 0.2, 0.3, 0.5)
+# One in so many labelled documents orders the cutoffs; the others test them.
+ORDERING = 4
 
 
 def repeat_words(words: list[bytes], window: int = WINDOW) -> int:
@@ -90,19 +94,12 @@ def binomial_tail(rejected: int, n: int, share: float) -> float:
     return min(1.0, math.exp(top) * math.fsum(math.exp(x - top) for x in logs))
 
 
-def choose_cutoff(cutoffs: list[float], good: list[int], bad: list[int], n: int, share: float,
-                  error: float) -> float | None:
-    """The strictest useful cutoff reached before one fails the test, or None.
-
-    ``good`` and ``bad`` count the documents above each cutoff, ``n`` all good ones.
-    """
-    chosen = None
-    for cutoff, lost, caught in zip(cutoffs, good, bad):
-        if n == 0 or binomial_tail(lost, n, share) > error:
-            break
-        if caught > lost:
-            chosen = cutoff
-    return chosen
+def accepted_steps(lost: list[int], n: int, share: float, error: float) -> int:
+    """How many steps are taken before one fails the test; ``lost`` counts the good of ``n`` rejected up to each."""
+    for step, rejected in enumerate(lost):
+        if n == 0 or binomial_tail(rejected, n, share) > error:
+            return step
+    return len(lost)
 
 
 def learn_cutoffs(counted: DataFrame, labels: DataFrame, stratum: str, false_rejections: float,
@@ -111,7 +108,7 @@ def learn_cutoffs(counted: DataFrame, labels: DataFrame, stratum: str, false_rej
 
     ``labels`` (doc_id, quality) says which documents are good (1) or bad (0). With probability 1 -
     ``error``, all rules together reject at most ``false_rejections`` of the good
-    documents in every stratum. One row per stratum reaches the driver; strata
+    documents in every stratum. A few rows per stratum reach the driver; strata
     with too few good documents get no cutoffs.
     """
     figures = counted.where("n_words > 0").select(
@@ -121,17 +118,34 @@ def learn_cutoffs(counted: DataFrame, labels: DataFrame, stratum: str, false_rej
         *[F.percentile_approx(rule, at, 10_000).alias(rule) for rule in RULES]).collect()}
     if not cutoffs:
         return {}
-    known = figures.join(labels.groupBy("doc_id").agg(F.min("quality").alias("quality")), "doc_id")
+    known = materialise(figures.join(
+        labels.groupBy("doc_id").agg(F.min("quality").alias("quality")), "doc_id"), "labelled-counts")
+    ordering = F.pmod(F.xxhash64("doc_id"), F.lit(ORDERING)) == 0
     rejected = [
         F.count_if((F.col("quality") == q) & (
             F.col(rule) > _lookup({s: r[rule][i] for s, r in cutoffs.items()}, F.col("stratum"))))
         .alias(f"{rule}_{i}_{q}") for rule in RULES for i in range(len(SHARES)) for q in (0, 1)]
-    level = error / (len(RULES) * len(cutoffs))
+    steps = {}
+    for row in known.where(ordering).groupBy("stratum").agg(*rejected).collect():
+        useful = sorted(
+            (row[f"{rule}_{i}_1"], -row[f"{rule}_{i}_0"], rule, float(cutoffs[row["stratum"]][rule][i]))
+            for rule in RULES for i in range(len(SHARES)) if row[f"{rule}_{i}_0"] > row[f"{rule}_{i}_1"])
+        steps[row["stratum"]] = [(rule, cutoff) for _, _, rule, cutoff in useful]
+    table = counted.sparkSession.createDataFrame(
+        list(steps.items()), "stratum string, steps array<struct<rule:string,cutoff:double>>")
+    figure = F.create_map(*[x for rule in RULES for x in (F.lit(rule), F.col(rule))])
+    # The first step that rejects a document, from 1; 0 if none does.
+    first = F.array_position(F.transform("steps", lambda s: F.element_at(figure, s["rule"]) > s["cutoff"]), True)
+    tested = known.where(~ordering & (F.col("quality") == 1)).withColumnRenamed("stratum", "own")
+    lost: dict[str | None, dict[int, int]] = {s: {} for s in steps}
+    for row in tested.join(table, F.col("own").eqNullSafe(F.col("stratum"))).groupBy(
+            "stratum", first.alias("first")).count().collect():
+        lost[row["stratum"]][row["first"]] = row["count"]
     out = {}
-    for row in known.groupBy("stratum").agg(F.count_if(F.col("quality") == 1).alias("n"), *rejected).collect():
-        above = {(rule, q): [row[f"{rule}_{i}_{q}"] for i in range(len(SHARES))] for rule in RULES for q in (0, 1)}
-        chosen = {rule: choose_cutoff(cutoffs[row["stratum"]][rule], above[rule, 1], above[rule, 0], row["n"], false_rejections / len(RULES), level) for rule in RULES}
-        out[row["stratum"]] = {rule: c for rule, c in chosen.items() if c is not None}
+    for name, path in steps.items():
+        up_to = list(accumulate(lost[name].get(i + 1, 0) for i in range(len(path))))
+        taken = accepted_steps(up_to, sum(lost[name].values()), false_rejections, error / len(cutoffs))
+        out[name] = {rule: min(c for r, c in path[:taken] if r == rule) for rule in {r for r, _ in path[:taken]}}
     return out
 
 

@@ -4,7 +4,9 @@ Candidates are processed by descending length. Vectors are rotated onto their
 principal directions, so the first few coordinates carry most of an inner
 product; what the others can add is at most the product of the two residual
 lengths (Cauchy-Schwarz). A pair is scored exactly, in integers, only if that
-bound reaches the query's k-th best score so far.
+bound reaches the query's k-th best score so far. Blocks are searched in waves,
+each with about twice as many vectors as the one before, and every wave starts
+from the best scores of all earlier ones.
 """
 
 from __future__ import annotations
@@ -26,7 +28,7 @@ STEP = 512
 SAMPLE = 5000
 # Squared length from which on a score might not fit 64 bits.
 TOO_LONG = 2.0**62
-BLOCK_TYPE = "block long, longest double, ids binary, vectors binary, best binary"
+BLOCK_TYPE = "block long, wave int, longest double, ids binary, vectors binary"
 
 
 def whole_vectors(table: DataFrame, scale: int) -> DataFrame:
@@ -58,18 +60,19 @@ def _matrix(vectors: pa.Array, width: int) -> np.ndarray:
 
 
 def _blocks(vectors: DataFrame, width: int) -> DataFrame:
-    """Vectors by descending length, BLOCK to a row."""
+    """Vectors by descending length, BLOCK to a row, with the wave in which they are searched."""
     def cut(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        block = TaskContext.get().partitionId() << 33
+        part_id = TaskContext.get().partitionId()
+        block, wave = part_id << 33, (part_id + 1).bit_length() - 1
         for part in parts:
             for at in range(0, part.num_rows, BLOCK):
                 some = part.slice(at, BLOCK)
                 ids = some["vec_id"].to_numpy()
                 yield pa.record_batch(
-                    [pa.array([block], pa.int64()), pa.array([float(np.sqrt(some["squares"].to_numpy().max()))]),
-                     pa.array([ids.tobytes()], pa.binary()),
-                     pa.array([_matrix(some["vector"], width).tobytes()], pa.binary()), pa.array([b""], pa.binary())],
-                    ["block", "longest", "ids", "vectors", "best"])
+                    [pa.array([block], pa.int64()), pa.array([wave], pa.int32()),
+                     pa.array([float(np.sqrt(some["squares"].to_numpy().max()))]), pa.array([ids.tobytes()], pa.binary()),
+                     pa.array([_matrix(some["vector"], width).tobytes()], pa.binary())],
+                    ["block", "wave", "longest", "ids", "vectors"])
                 block += 1
 
     n = max(1, -(-vectors.count() // BLOCK))
@@ -102,8 +105,14 @@ class Search:
         length = np.sqrt((turned[:, self.head:] ** 2).sum(axis=1))
         return turned[:, :self.head], length * (1 + 1e-9)
 
-    def compare(self, ids: np.ndarray, vectors: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-        """(query row, candidate id, score) of all pairs that may belong to a query's k best."""
+    def reach(self) -> float:
+        """The length below which no vector can reach a query's k-th best score."""
+        limit, norms = self.best[:, -1], np.linalg.norm(self.vectors, axis=1)
+        return float(np.where(limit > 1e-6, (limit - 1e-6) / np.maximum(norms, 1e-300) * (1 - 1e-9), -np.inf).min())
+
+    def compare(self, ids: np.ndarray, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """(query row, candidate id, score) of each query's k best candidates in a block, if they can be its k best."""
+        found = []
         for at in range(0, len(ids), STEP):
             some, own = ids[at:at + STEP], vectors[at:at + STEP]
             turned, rest = self._turn(own)
@@ -114,8 +123,16 @@ class Search:
             score = np.einsum("ij,ij->i", self.vectors[q], own[c])
             enough = score >= self.best[q, -1]
             q, c, score = q[enough], c[enough], score[enough]
-            yield q, some[c], score
+            found.append(self._first(q, some[c], score))
             self._keep(q, score)
+        return self._first(*map(np.concatenate, zip(*found)))
+
+    def _first(self, q: np.ndarray, ids: np.ndarray, score: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The k first rows of each query, by score and then by id."""
+        order = np.lexsort((ids, -score, q))
+        q, ids, score = q[order], ids[order], score[order]
+        first = np.arange(len(q)) - np.searchsorted(q, q) < self.k
+        return q[first], ids[first], score[first]
 
     def _keep(self, q: np.ndarray, score: np.ndarray) -> None:
         """Raise the k best scores of the queries that gained some."""
@@ -132,62 +149,63 @@ def top_k(candidates: DataFrame, queries: DataFrame, k: int) -> DataFrame:
     """(query_id, rank, vec_id, score): each query's ``k`` best candidates other than itself.
 
     Both tables are as ``whole_vectors`` gives them. Equal scores rank by smaller
-    vec_id. Queries have fewer rows only if there are fewer candidates.
+    vec_id. Queries have fewer rows only if there are fewer candidates. Query
+    rows that share an id are one query, with the smallest of their vectors;
+    every candidate row counts, also a repeated one.
     """
     spark = candidates.sparkSession
     candidates = materialise(candidates, "vectors")
-    width = int(candidates.agg(F.max(F.size("vector"))).first()[0] or 1)
-    width = max(width, int(queries.agg(F.max(F.size("vector"))).first()[0] or 1), 1)
+    queries = queries.groupBy("vec_id").agg(F.min(F.struct("vector", "squares")).alias("v")).select("vec_id", "v.*")
+    width = max(int(t.agg(F.max(F.size("vector"))).first()[0] or 1) for t in (candidates, queries))
+    width = max(width, 1)
     blocks = materialise(_blocks(candidates, width), "vector-blocks")
-    longest = sorted(((r["longest"], r["block"]) for r in blocks.select("block", "longest").collect()), reverse=True)
-    schema = "query_id long, rank int, vec_id long, score long"
-    if not longest:
-        return spark.createDataFrame([], schema)
+    asked = materialise(_blocks(queries, width).select(
+        F.col("block").alias("asked"), F.col("ids").alias("query_ids"), F.col("vectors").alias("queries")), "query-blocks")
     rotation = spark.sparkContext.broadcast(_rotation(candidates, width))
-    # The longest vectors: one block, so BLOCK rows at most.
-    first = blocks.where(F.col("block") == longest[0][1]).first()
-    head = spark.sparkContext.broadcast((bytes(first["ids"]), bytes(first["vectors"])))
-    # Two numbers for every BLOCK vectors.
-    index = spark.sparkContext.broadcast((np.array([x[0] for x in longest]), np.array([x[1] for x in longest])))
-
-    def read(ids: bytes, vectors: bytes) -> tuple[np.ndarray, np.ndarray]:
-        return np.frombuffer(ids, np.int64), np.frombuffer(vectors, np.int64).reshape(-1, width)
-
-    def started(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Each block of queries with its best scores among the longest vectors, once for each block it needs."""
-        lengths, numbers = index.value
+
+    def search(row: dict, known: np.ndarray) -> Search:
+        ids, vectors = np.frombuffer(row["query_ids"], np.int64), np.frombuffer(row["queries"], np.int64)
+        return Search(ids, vectors.reshape(-1, width), rotation.value, k, np.repeat(known[:, None], k, axis=1))
+
+    def limited(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Each block of queries with their k-th best scores and the length that candidates need."""
         for part in parts:
-            for row in part.to_pylist():
-                ids, vectors = read(row["ids"], row["vectors"])
-                search = Search(ids, vectors, rotation.value, k, np.full((len(ids), k), -np.inf))
-                for _ in search.compare(*read(*head.value)):
-                    pass
-                norms = np.linalg.norm(vectors, axis=1)
-                need = (np.outer(lengths, norms) * (1 + 1e-9) + 1e-6 >= search.best[:, -1]).any(axis=1)
-                need[0] = True
-                for number in numbers[need].tolist():
-                    yield pa.record_batch(
-                        [pa.array([number], pa.int64()), pa.array([row["ids"]], pa.binary()),
-                         pa.array([row["vectors"]], pa.binary()), pa.array([search.best.tobytes()], pa.binary())],
-                        ["block", "query_ids", "queries", "best"])
+            for i in range(part.num_rows):
+                row = part.slice(i, 1).to_pylist()[0]
+                scores = {x["query_id"]: x["score"] for x in row["limits"] or []}
+                limits = np.array([scores.get(q, -np.inf) for q in np.frombuffer(row["query_ids"], np.int64).tolist()])
+                yield pa.record_batch(
+                    [pa.array([row["asked"]]), pa.array([limits.tobytes()], pa.binary()),
+                     pa.array([search(row, limits).reach()])], ["asked", "limits", "reach"])
 
     def compared(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in parts:
             for i in range(part.num_rows):
                 row = part.slice(i, 1).to_pylist()[0]
-                ids, vectors = read(row["query_ids"], row["queries"])
-                # The known scores only prune: they may come from this very block.
-                best = np.frombuffer(row["best"], np.float64).reshape(-1, k)
-                search = Search(ids, vectors, rotation.value, k, np.repeat(best[:, -1:], k, axis=1))
-                for q, found, score in search.compare(*read(row["ids"], row["vectors"])):
-                    yield pa.record_batch([pa.array(ids[q]), pa.array(found), pa.array(score)],
-                                          ["query_id", "vec_id", "score"])
-
-    asked = _blocks(queries, width).mapInArrow(started, "block long, query_ids binary, queries binary, best binary")
-    found = asked.join(blocks.select("block", "ids", "vectors"), "block").mapInArrow(
-        compared, "query_id long, vec_id long, score long")
+                block = search(row, np.frombuffer(row["limits"], np.float64))
+                q, found, score = block.compare(np.frombuffer(row["ids"], np.int64),
+                                                np.frombuffer(row["vectors"], np.int64).reshape(-1, width))
+                yield pa.record_batch([pa.array(np.full(len(q), row["asked"])), pa.array(block.ids[q]), pa.array(found),
+                                       pa.array(score)], ["asked", "query_id", "vec_id", "score"])
+
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-    return found.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
+    best = spark.createDataFrame([], "asked long, query_id long, vec_id long, score long, rank int")
+    for wave in range((blocks.agg(F.max("wave")).first()[0] or 0) + 1):
+        # One entry for each query of a block, so BLOCK at most.
+        limits = best.where(F.col("rank") == k).groupBy("asked").agg(
+            F.collect_list(F.struct("query_id", "score")).alias("limits"))
+        limits = materialise(asked.join(limits, "asked", "left").mapInArrow(
+            limited, "asked long, limits binary, reach double"), "query-limits")
+        now = blocks.where(F.col("wave") == wave)
+        # Numbers of blocks only; their vectors follow by equal numbers.
+        pairs = limits.select("asked", "reach").join(
+            now.select("block", "longest"), F.col("longest") >= F.col("reach")).select("asked", "block")
+        found = (
+            pairs.join(asked.join(limits.drop("reach"), "asked"), "asked").join(now.select("block", "ids", "vectors"), "block")
+            .mapInArrow(compared, "asked long, query_id long, vec_id long, score long")
+        )
+        best = materialise(best.drop("rank").union(found).withColumn("rank", rank).where(F.col("rank") <= k), "best-so-far")
+    return best.select("query_id", "rank", "vec_id", "score")
 
 
 def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -26,10 +26,27 @@ def test_top_k_equals_brute_force(spark):
         scores = sorted((-sum(a * b for a, b in zip(whole[q], v)), i) for i, v in whole.items() if i != q)
         expected |= {(q, rank, i, -s) for rank, (s, i) in enumerate(scores[:7], 1)}
     assert {tuple(r) for r in found} == expected and len(found) == len(expected)
+    twice = top_k_search.top_k(vectors, vectors.where("vec_id % 20 = 0").union(vectors.where("vec_id = 40")), k=7)
+    assert sorted(map(tuple, twice.collect())) == sorted(expected)
     nothing = vectors.where("vec_id < 0")
     assert top_k_search.top_k(nothing, nothing, k=3).count() == 0
 
 
+def test_top_k_over_several_waves(spark, monkeypatch):
+    """Small blocks of vectors of very different lengths, many of them equal."""
+    monkeypatch.setattr(top_k_search, "BLOCK", 50)
+    draw = np.random.default_rng(8)
+    rows = [(i, (draw.integers(-3, 4, size=6) * 2.0 ** int(draw.integers(-4, 3))).tolist()) for i in range(900)]
+    vectors = top_k_search.whole_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>"), scale=64)
+    found = top_k_search.top_k(vectors, vectors.where("vec_id % 9 = 0"), k=5)
+    whole = np.floor(64 * np.array([v for _, v in rows])).astype(int)
+    expected = set()
+    for q in range(0, 900, 9):
+        scores = sorted((-int(s), i) for i, s in enumerate(whole @ whole[q]) if i != q)
+        expected |= {(q, rank, i, -s) for rank, (s, i) in enumerate(scores[:5], 1)}
+    assert sorted(map(tuple, found.collect())) == sorted(expected)
+
+
 def slow_repeats(words: list[str]) -> int:
     spans = [tuple(words[i:i + 8]) for i in range(len(words) - 7)]
     inside = {i + j for i, s in enumerate(spans) if spans.count(s) > 1 for j in range(8)}
@@ -68,6 +85,18 @@ def test_quality_rules_reject_bad_and_keep_good(spark):
     assert quality_rules.judge(docs.where("false"), labels).count() == 0
 
 
+def test_a_few_hundred_labels_are_enough_for_a_cutoff(spark):
+    """400 good documents in a small language; the rules that reject nobody's junk don't use up its error level."""
+    pick = random.Random(3)
+    words = [f"w{i}" for i in range(2000)]
+    rows = [(i, " ".join(w + "#$" * (i % 9 == 0) for w in pick.choices(words, k=40)), "de") for i in range(450)]
+    rows += [(i, " ".join(pick.choices(words, k=40)), "en") for i in range(1000, 1040)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    labels = spark.createDataFrame([(i, int(i % 9 != 0)) for i in range(450)], "doc_id long, quality int")
+    found = {r["doc_id"]: r["kept"] for r in quality_rules.judge(docs, labels).collect()}
+    assert {i for i, kept in found.items() if not kept} == set(range(0, 450, 9))
+
+
 def test_languages(spark, sf001):
     found = language_id.document_languages(spark, sf001)
     docs = spark.read.parquet(f"{sf001}/documents.parquet").select("doc_id", "lang")
