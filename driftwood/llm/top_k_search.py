@@ -23,7 +23,7 @@ from driftwood.llm.tables import materialise
 
 BLOCK = 2048
 # Candidates compared between two updates of the best scores.
-STEP = 512
+STEP = 128
 # Vectors that fit the rotation; any rotation gives the same results.
 SAMPLE = 5000
 # Squared length from which on a score might not fit 64 bits.
@@ -173,7 +173,8 @@ def top_k(candidates: DataFrame, queries: DataFrame, k: int) -> DataFrame:
             for i in range(part.num_rows):
                 row = part.slice(i, 1).to_pylist()[0]
                 scores = {x["query_id"]: x["score"] for x in row["limits"] or []}
-                limits = np.array([scores.get(q, -np.inf) for q in np.frombuffer(row["query_ids"], np.int64).tolist()])
+                ids = np.frombuffer(row["query_ids"], np.int64).tolist()
+                limits = np.array([scores.get(q, -np.inf) for q in ids], np.float64)
                 yield pa.record_batch(
                     [pa.array([row["asked"]]), pa.array([limits.tobytes()], pa.binary()),
                      pa.array([search(row, limits).reach()])], ["asked", "limits", "reach"])
