@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 
 from driftwood.operators.align import resolve_type
 from driftwood.operators.flatten import Layout, flat_name, flatten
-from driftwood.operators.merge import last_source_wins
+from driftwood.operators.merge import last_source_wins, shuffled
 from driftwood.plans.common import DEFAULT_LOAD_TS, HrTables, parsed, valid
 from driftwood.plans.ingest_jobs import IngestJob
 from driftwood.plans.merge_jobs import ORDER, Batch, pending_batch
+from driftwood.session import materialise
 from driftwood.sources.warehouse import Warehouse
 
 LINEAGE = {"id", "file_name", "load_timestamp"}
@@ -84,8 +85,8 @@ def employee_change_feed(spark: SparkSession, tables_dir: str, load_ts: datetime
     hr = HrTables(spark, tables_dir)
     stored = hr.employees
     batch = pending_batch(hr, stored, load_ts)
-    after = Batch(batch.files, last_source_wins(batch.rows, ORDER)).table_rows()
-    before = stored.join(after.select("id").distinct(), "id", "left_semi")
+    after = materialise(Batch(batch.files, last_source_wins(batch.rows, ORDER)).table_rows(), "delivered")
+    before = stored.join(shuffled(after.select("id").distinct()), "id", "left_semi")
     return Warehouse.fresh(spark, "changes").replace("employee_changes", changed_employees(before, after))
 
 
