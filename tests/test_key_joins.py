@@ -4,7 +4,14 @@ from __future__ import annotations
 
 import re
 
+import pytest
+
 from driftwood.operators.merge import last_source_wins, merge_newer_sources, rows_not_in_batch
+from driftwood.plans import merge_jobs
+
+QUERIES = [
+    merge_jobs.landing_vs_table_reconcile,
+]
 
 
 def broadcasts_ids(df) -> bool:
@@ -14,8 +21,14 @@ def broadcasts_ids(df) -> bool:
 
 
 def test_merges_shuffle_both_sides_of_their_joins(spark):
-    stored = spark.createDataFrame([("a", 1), (None, 2)], "id string, at long")
-    batch = spark.createDataFrame([("a", 3), ("b", 3), (None, 3)], "id string, at long")
+    # Of known, small size, which a join would broadcast.
+    stored = spark.sql("SELECT * FROM VALUES ('a', 1), (NULL, 2) AS t(id, at)")
+    batch = spark.sql("SELECT * FROM VALUES ('a', 3), ('b', 3), (NULL, 3) AS t(id, at)")
     assert not broadcasts_ids(rows_not_in_batch(stored, batch))
     assert not broadcasts_ids(last_source_wins(batch, "at"))
     assert not broadcasts_ids(merge_newer_sources(stored, batch, "at"))
+
+
+@pytest.mark.parametrize("query", QUERIES, ids=lambda q: q.__name__)
+def test_merging_queries_broadcast_no_ids(spark, data_root, query):
+    assert not broadcasts_ids(query(spark, f"{data_root}/sf0.001"))
