@@ -11,6 +11,7 @@ from driftwood.plans import merge_jobs
 
 QUERIES = [
     merge_jobs.landing_vs_table_reconcile,
+    merge_jobs.last_file_wins,
 ]
 
 
