@@ -12,6 +12,7 @@ from driftwood.plans import merge_jobs
 QUERIES = [
     merge_jobs.landing_vs_table_reconcile,
     merge_jobs.last_file_wins,
+    merge_jobs.column_coverage,
 ]
 
 
