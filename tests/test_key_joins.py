@@ -13,6 +13,7 @@ QUERIES = [
     merge_jobs.landing_vs_table_reconcile,
     merge_jobs.last_file_wins,
     merge_jobs.column_coverage,
+    merge_jobs.stored_rows_not_in_batch,
 ]
 
 
