@@ -17,8 +17,12 @@ QUERIES = [
 ]
 
 
+def plan_of(df) -> str:
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
 def broadcasts_ids(df) -> bool:
-    plan = df._jdf.queryExecution().executedPlan().toString()
+    plan = plan_of(df)
     assert "Join" in plan
     return bool(re.search(r"BroadcastHashJoin \[(id|_newest)#", plan))
 
@@ -35,3 +39,17 @@ def test_merges_shuffle_both_sides_of_their_joins(spark):
 @pytest.mark.parametrize("query", QUERIES, ids=lambda q: q.__name__)
 def test_merging_queries_broadcast_no_ids(spark, data_root, query):
     assert not broadcasts_ids(query(spark, f"{data_root}/sf0.001"))
+
+
+def sorts_rows_by_id(df) -> bool:
+    return bool(re.search(r"SortMergeJoin(\(skew=true\))? \[id#", plan_of(df)))
+
+
+UNSORTED = [
+    merge_jobs.last_file_wins,
+]
+
+
+@pytest.mark.parametrize("query", UNSORTED, ids=lambda q: q.__name__)
+def test_merges_sort_no_rows_of_a_frequent_id(spark, data_root, query):
+    assert not sorts_rows_by_id(query(spark, f"{data_root}/sf0.001"))
