@@ -8,6 +8,10 @@ import pytest
 
 from driftwood.operators.merge import last_source_wins, merge_newer_sources, rows_not_in_batch
 from driftwood.plans import merge_jobs
+from driftwood.plans.common import DEFAULT_LOAD_TS, HrTables, parsed, valid
+from driftwood.plans.ingest_jobs import IngestJob
+from driftwood.plans.merge_jobs import merged_table
+from driftwood.sources.warehouse import Warehouse
 
 QUERIES = [
     merge_jobs.landing_vs_table_reconcile,
@@ -45,11 +49,22 @@ def sorts_rows_by_id(df) -> bool:
     return bool(re.search(r"SortMergeJoin(\(skew=true\))? \[id#", plan_of(df)))
 
 
+def ingest_merge(job):
+    """The merge of an ingest, before it is written."""
+    def rows(spark, tables_dir):
+        ingest = job(spark, HrTables(spark, tables_dir), Warehouse.fresh(spark, "plan"), DEFAULT_LOAD_TS)
+        table = ingest.employees()
+        return merged_table(table, ingest.batch(valid(parsed(ingest.pending())), table))
+    rows.__name__ = job.__name__
+    return rows
+
+
 UNSORTED = [
     merge_jobs.last_file_wins,
     merge_jobs.landing_vs_table_reconcile,
     merge_jobs.column_coverage,
     merge_jobs.stored_rows_not_in_batch,
+    ingest_merge(IngestJob),
 ]
 
 
