@@ -11,6 +11,7 @@ from driftwood.plans import merge_jobs
 from driftwood.plans.common import DEFAULT_LOAD_TS, HrTables, parsed, valid
 from driftwood.plans.ingest_jobs import IngestJob
 from driftwood.plans.merge_jobs import merged_table
+from driftwood.plans.strict_ingest import StrictIngestJob
 from driftwood.sources.warehouse import Warehouse
 
 QUERIES = [
@@ -65,6 +66,7 @@ UNSORTED = [
     merge_jobs.column_coverage,
     merge_jobs.stored_rows_not_in_batch,
     ingest_merge(IngestJob),
+    ingest_merge(StrictIngestJob),
 ]
 
 
