@@ -6,11 +6,13 @@ The documents below are made up for the tests.
 from __future__ import annotations
 
 import json
+import os
 import tempfile
 from datetime import datetime, timezone
 
+from driftwood.sources.records import RecordFolder
 from driftwood.sources.warehouse import Warehouse
-from driftwood.streaming.landing_stream import LandingStreamIngest
+from driftwood.streaming.landing_stream import CHECKPOINT_SETTINGS, LandingStreamIngest, record_arrivals
 
 T0 = datetime(2025, 1, 1, tzinfo=timezone.utc)
 LISTING = "path string, modification_time timestamp, length bigint, content string"
@@ -49,3 +51,27 @@ def test_replaying_a_committed_micro_batch_changes_nothing(spark):
     assert table_before == [("k1", "new", "20250101_u_employees_details.json"),
                             ("k2", "x", "20250102_u_employees_details.json")]
     assert again.new_ledger_rows().count() == 2
+
+
+def test_arrivals_take_one_small_record_per_micro_batch_and_survive_a_replay(spark):
+    root = tempfile.mkdtemp(prefix="arrivals-")
+    names = [f"2025010{day}_u_employees_details.json" for day in (1, 2, 3)]
+    for i, name in enumerate(names):
+        _batch(spark, name, [{"id": "k1"}]).coalesce(1).write.parquet(f"{root}/written/{i}")
+        os.makedirs(f"{root}/listing", exist_ok=True)
+        file = next(f for f in os.listdir(f"{root}/written/{i}") if f.endswith(".parquet"))
+        os.link(f"{root}/written/{i}/{file}", f"{root}/listing/{file}")
+        os.utime(f"{root}/listing/{file}", (1_700_000_000 + i, 1_700_000_000 + i))
+
+    def arrived():
+        stream = spark.readStream.schema(LISTING).option("maxFilesPerTrigger", 1).parquet(f"{root}/listing")
+        rows = record_arrivals(stream, f"{root}/arrived", f"{root}/checkpoint").orderBy("batch_id").collect()
+        return [(r["batch_id"], r["path"], r["modification_time"]) for r in rows]
+
+    want = [(i, f"/landing/hr/new/u/{name}", T0.replace(tzinfo=None)) for i, name in enumerate(names)]
+    assert arrived() == want
+    assert RecordFolder(spark, f"{root}/arrived").names() == [f"{i:012d}.json" for i in range(3)]
+    # The last micro-batch was noted, but the stream stopped before it could commit it.
+    os.remove(f"{root}/checkpoint/commits/2")
+    assert arrived() == want
+    assert not set(CHECKPOINT_SETTINGS) & set(spark.conf.getAll)
